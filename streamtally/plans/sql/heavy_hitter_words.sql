@@ -1,0 +1,6 @@
+-- heavy_hitter_words: the expected result, stated in DuckDB SQL over the landing tables.
+WITH rec AS (SELECT partition, "offset", any_value(ts) AS ts, any_value(key) AS key, any_value(value) AS value
+    FROM topic_records GROUP BY partition, "offset"),
+tw AS (SELECT word, count(*) AS n FROM (SELECT partition, "offset", unnest(generate_series(1, len(w))) AS pos, unnest(w) AS word
+    FROM (SELECT partition, "offset", list_filter(regexp_split_to_array(value, '[^A-Za-z0-9_]+'), lambda x: x <> '') AS w FROM rec WHERE value IS NOT NULL)) GROUP BY word)
+SELECT word, n AS est_n FROM tw WHERE n >= 0.001 * (SELECT sum(n) FROM tw)

@@ -32,7 +32,7 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def line_stream(spark: SparkSession, landing_dir: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def line_stream(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """An unbounded stream of landed Parquet files with the given schema.
 
     New files dropped into ``landing_dir`` are picked up by later micro-batches;
