@@ -111,16 +111,31 @@ def alerts_with_arrival(
         F.lit("lost_card").alias("rule"), "customer_id", "seq", "raw", none_ts.alias("window_start"),
         none_n.alias("txn_count"), "arrived_at",
     )
-    marks = windowed_rule_marks(base)
-    v = velocity_from_marks(marks).select(
-        F.lit("velocity").alias("rule"), "customer_id", F.col("first_seq").alias("seq"), "raw", "window_start",
-        "txn_count", "arrived_at",
+    return w.unionByName(lc).unionByName(window_rule_alerts(windowed_rule_marks(base)))
+
+
+def window_rule_alerts(
+    marks: DataFrame, limit: int = VELOCITY_LIMIT, changes: int = CITY_CHANGES_TO_ALERT
+) -> DataFrame:
+    """Velocity and city-change alert rows from one pass over the marked rows.
+
+    Each marked row yields zero, one or two alerts, so both rules share a single
+    shuffle and sort of the transactions.
+    """
+    velocity = F.when(
+        (F.col("txn_count") > limit) & (F.col("seq") == F.col("first_seq")),
+        F.struct(F.lit("velocity").alias("rule"), F.col("txn_count").cast("long").alias("txn_count")),
+    )
+    city = F.when(
+        F.col("changes") >= changes,
+        F.struct(F.lit("city_change").alias("rule"), F.lit(None).cast("long").alias("txn_count")),
     )
-    c = city_change_from_marks(marks).select(
-        F.lit("city_change").alias("rule"), "customer_id", "seq", "raw", "window_start", none_n.alias("txn_count"),
+    hits = F.filter(F.array(velocity, city), lambda x: x.isNotNull())
+    out = marks.select("customer_id", "seq", "raw", "window_start", "arrived_at", F.explode(hits).alias("_a"))
+    return out.select(
+        F.col("_a.rule").alias("rule"), "customer_id", "seq", "raw", "window_start", F.col("_a.txn_count").alias("txn_count"),
         "arrived_at",
     )
-    return w.unionByName(lc).unionByName(v).unionByName(c)
 
 
 def card_fraud_alerts(txn: DataFrame, watch: DataFrame, lost: DataFrame, **kw) -> DataFrame:
@@ -128,7 +143,7 @@ def card_fraud_alerts(txn: DataFrame, watch: DataFrame, lost: DataFrame, **kw) -
     return alerts_with_arrival(txn, watch, lost, **kw).select(*ALERT_COLUMNS)
 
 
-# Alert texts of the fraud job, by rule: (tag, message template pieces).
+# Alarm tag of each rule in the rendered alert text.
 ALERT_TAGS = {
     "watchlist": "____ALARM___",
     "lost_card": "__ALARM__",
