@@ -23,8 +23,12 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_cr(c: Column | str) -> Column:
-    """The line without one trailing carriage return (files saved with CRLF)."""
-    return F.regexp_replace(col_of(c), r"\r\z", "")
+    """The line without one trailing carriage return (files saved with CRLF).
+
+    A suffix test and a substring, cheaper than a regular expression on every row.
+    """
+    c = col_of(c)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def split_fields(line: Column | str, sep: str = ",") -> Column:
@@ -33,8 +37,10 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     ``'1,'`` has one field and ``'a,b,,'`` has two. Leading and inner empty
     fields are kept.
     """
+    if len(sep) != 1:
+        raise ValueError("the separator must be one character")
     esc = "\\" + sep if sep in r".^$|?*+()[]{}\\" else sep
-    return F.split(F.regexp_replace(col_of(line), esc + r"+\z", ""), esc)
+    return F.split(F.rtrim(col_of(line), F.lit(sep)), esc)
 
 
 def field(fields: Column, i: int) -> Column:

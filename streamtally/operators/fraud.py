@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.lookups import BROADCAST_MAX_ROWS, semi_join
+from streamtally.operators.lookups import BROADCAST_MAX_ROWS, flag_listed, semi_join
 
 WINDOW_SECONDS = 10
 VELOCITY_LIMIT = 10
@@ -99,41 +99,46 @@ def city_change_alerts(txn: DataFrame, time_col: str = "arrived_at", order_cols:
 def alerts_with_arrival(
     txn: DataFrame, watch: DataFrame, lost: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
-    """The merged alert feed plus ``arrived_at`` of the transaction each alert names."""
+    """The merged alert feed plus ``arrived_at`` of the transaction each alert names.
+
+    One scan and one shuffle of the feed: every transaction is marked with its
+    window counts, then flagged against both lists with broadcast existence
+    joins, and each marked row yields zero to four alert rows.
+    """
     base = txn.select("seq", "arrived_at", "customer_id", "card_id", "city", "raw")
-    none_ts = F.lit(None).cast("timestamp")
-    none_n = F.lit(None).cast("long")
-    w = watchlist_alerts(base, watch, max_broadcast_rows).select(
-        F.lit("watchlist").alias("rule"), "customer_id", "seq", "raw", none_ts.alias("window_start"),
-        none_n.alias("txn_count"), "arrived_at",
-    )
-    lc = lost_card_alerts(base, lost, max_broadcast_rows).select(
-        F.lit("lost_card").alias("rule"), "customer_id", "seq", "raw", none_ts.alias("window_start"),
-        none_n.alias("txn_count"), "arrived_at",
-    )
-    return w.unionByName(lc).unionByName(window_rule_alerts(windowed_rule_marks(base)))
+    marks = windowed_rule_marks(base)
+    marks = flag_listed(marks, watch, "customer_id", "_watched", max_broadcast_rows)
+    marks = flag_listed(marks, lost, "card_id", "_lost", max_broadcast_rows)
+    return rule_alerts(marks)
 
 
-def window_rule_alerts(
-    marks: DataFrame, limit: int = VELOCITY_LIMIT, changes: int = CITY_CHANGES_TO_ALERT
-) -> DataFrame:
-    """Velocity and city-change alert rows from one pass over the marked rows.
+def rule_alerts(marks: DataFrame, limit: int = VELOCITY_LIMIT, changes: int = CITY_CHANGES_TO_ALERT) -> DataFrame:
+    """Alert rows from marked transactions; each row yields zero to four alerts.
 
-    Each marked row yields zero, one or two alerts, so both rules share a single
-    shuffle and sort of the transactions.
+    ``marks`` carries the window columns of ``windowed_rule_marks`` and, when
+    present, the list flags ``_watched`` and ``_lost``.
     """
-    velocity = F.when(
-        (F.col("txn_count") > limit) & (F.col("seq") == F.col("first_seq")),
-        F.struct(F.lit("velocity").alias("rule"), F.col("txn_count").cast("long").alias("txn_count")),
-    )
-    city = F.when(
-        F.col("changes") >= changes,
-        F.struct(F.lit("city_change").alias("rule"), F.lit(None).cast("long").alias("txn_count")),
-    )
-    hits = F.filter(F.array(velocity, city), lambda x: x.isNotNull())
+
+    def hit(cond, rule, count=None):
+        n = F.lit(None).cast("long") if count is None else count.cast("long")
+        return F.when(cond, F.struct(F.lit(rule).alias("rule"), n.alias("txn_count"), F.lit(rule in ("velocity", "city_change")).alias("windowed")))
+
+    parts = []
+    if "_watched" in marks.columns:
+        parts.append(hit(F.col("_watched"), "watchlist"))
+    if "_lost" in marks.columns:
+        parts.append(hit(F.col("_lost"), "lost_card"))
+    parts.append(hit((F.col("txn_count") > limit) & (F.col("seq") == F.col("first_seq")), "velocity", F.col("txn_count")))
+    parts.append(hit(F.col("changes") >= changes, "city_change"))
+    hits = F.filter(F.array(*parts), lambda x: x.isNotNull())
     out = marks.select("customer_id", "seq", "raw", "window_start", "arrived_at", F.explode(hits).alias("_a"))
     return out.select(
-        F.col("_a.rule").alias("rule"), "customer_id", "seq", "raw", "window_start", F.col("_a.txn_count").alias("txn_count"),
+        F.col("_a.rule").alias("rule"),
+        "customer_id",
+        "seq",
+        "raw",
+        F.when(F.col("_a.windowed"), F.col("window_start")).alias("window_start"),
+        F.col("_a.txn_count").alias("txn_count"),
         "arrived_at",
     )
 

@@ -34,6 +34,22 @@ def semi_join(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows:
     return rows.join(keys, rows[key] == keys["_lookup_key"], "left_semi")
 
 
+def flag_listed(
+    rows: DataFrame, lookup: DataFrame, key: str, name: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Add boolean ``name``: whether the row's ``key`` appears in ``lookup``.
+
+    A left join against the list's distinct keys: rows are neither dropped nor
+    multiplied by repeated list entries, and a small list is broadcast so the
+    rows are not shuffled.
+    """
+    lk = f"_lookup_{name}"
+    keys = lookup.select(F.col(key).alias(lk)).where(F.col(lk).isNotNull()).distinct()
+    keys = broadcast_if_small(keys, max_broadcast_rows)
+    joined = rows.join(keys, rows[key] == keys[lk], "left")
+    return joined.withColumn(name, F.col(lk).isNotNull()).drop(lk)
+
+
 def latest_by_key(df: DataFrame, key: str, order_col: str = "seq", count_as: str | None = None) -> DataFrame:
     """One row per ``key``: the row with the largest ``order_col`` (later entries win).
 
