@@ -105,11 +105,17 @@ def alerts_with_arrival(
     window counts, then flagged against both lists with broadcast existence
     joins, and each marked row yields zero to four alert rows.
     """
+    return rule_alerts(marked_transactions(txn, watch, lost, max_broadcast_rows))
+
+
+def marked_transactions(
+    txn: DataFrame, watch: DataFrame, lost: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Transactions with their window marks and the ``_watched`` / ``_lost`` list flags."""
     base = txn.select("seq", "arrived_at", "customer_id", "card_id", "city", "raw")
     marks = windowed_rule_marks(base)
     marks = flag_listed(marks, watch, "customer_id", "_watched", max_broadcast_rows)
-    marks = flag_listed(marks, lost, "card_id", "_lost", max_broadcast_rows)
-    return rule_alerts(marks)
+    return flag_listed(marks, lost, "card_id", "_lost", max_broadcast_rows)
 
 
 def rule_alerts(marks: DataFrame, limit: int = VELOCITY_LIMIT, changes: int = CITY_CHANGES_TO_ALERT) -> DataFrame:
@@ -177,6 +183,29 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
     return alerts.select("rule", "seq", tag.alias("tag"), message.alias("message"))
 
 
+def alerts_per_transaction_from_marks(marks: DataFrame) -> DataFrame:
+    """One row per alerted transaction, straight from its marked row.
+
+    Every alert a transaction can carry (its two list flags, the velocity alert
+    of the window it opens, its city-change alert) comes from that
+    transaction's own marked row, so no shuffle by ``seq`` is needed.
+    """
+    per_row = marks.select(
+        "seq", "customer_id", "raw",
+        F.filter(
+            F.array(
+                F.when(F.col("_watched"), F.lit("watchlist")),
+                F.when(F.col("_lost"), F.lit("lost_card")),
+                F.when((F.col("txn_count") > VELOCITY_LIMIT) & (F.col("seq") == F.col("first_seq")), F.lit("velocity")),
+                F.when(F.col("changes") >= CITY_CHANGES_TO_ALERT, F.lit("city_change")),
+            ),
+            lambda x: x.isNotNull(),
+        ).alias("_rules"),
+    )
+    out = per_row.where(F.size("_rules") > 0)
+    return out.select("seq", "customer_id", "raw", F.array_sort("_rules").alias("rules"), F.size("_rules").alias("alert_count"))
+
+
 def alerts_per_transaction(alerts: DataFrame) -> DataFrame:
     """One row per alerted ``seq`` with its sorted distinct rules and alert count."""
     return alerts.groupBy("seq").agg(

@@ -68,9 +68,17 @@ def running_count_log(
     return keyed_running(df, [key], order_cols, {name: ("count", None)}, n_buckets=n_buckets)
 
 
-def distinct_records(topic: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``; redelivered copies collapse."""
-    return topic.dropDuplicates(["partition", "offset"])
+def distinct_records(topic: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``(partition, offset)``; redelivered copies collapse.
+
+    Copies of a record are identical rows, so a plain ``distinct`` over the
+    needed columns (which include the coordinates) deduplicates with a hash
+    aggregation and map-side combining, instead of keeping ``first`` values of
+    the other columns in a sort-based aggregate.
+    """
+    cols = columns or topic.columns
+    missing = {"partition", "offset"} - set(cols)
+    return topic.select(*cols, *sorted(missing)).distinct()
 
 
 def message_lengths(records: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def fraud_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_alerts_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fraud.alerts_per_transaction(card_fraud_alerts(spark, data_dir))
+    marks = fraud.marked_transactions(transactions(spark, data_dir), watch_rows(spark, data_dir), lost_rows(spark, data_dir))
+    return fraud.alerts_per_transaction_from_marks(marks)
 
 
 def fraud_alert_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

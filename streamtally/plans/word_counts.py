@@ -14,8 +14,8 @@ def _name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.lines(read_table(spark, data_dir, "name_lines"))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.distinct_records(read_table(spark, data_dir, "topic_records"))
+def _records(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return text.distinct_records(read_table(spark, data_dir, "topic_records"), columns)
 
 
 def prefix_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,14 @@ def topic_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def space_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = _records(spark, data_dir).where("value IS NOT NULL")
+    recs = _records(spark, data_dir, ["partition", "offset", "value"]).where("value IS NOT NULL")
     return text.space_tokens(recs, ["partition", "offset"])
 
 
 def topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over all distinct topic records (the batch form of the running count)."""
-    return text.word_count(_records(spark, data_dir).where("value IS NOT NULL"), col="value")
+    recs = _records(spark, data_dir, ["partition", "offset", "value"]).where("value IS NOT NULL")
+    return text.word_count(recs, col="value")
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +68,5 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_hourly_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.hourly_word_count(_records(spark, data_dir).where("value IS NOT NULL"))
+    recs = _records(spark, data_dir, ["partition", "offset", "ts", "value"]).where("value IS NOT NULL")
+    return text.hourly_word_count(recs)
