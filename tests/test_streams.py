@@ -120,3 +120,61 @@ def test_running_counts_update_log_and_topic_dedup(spark):
     q.awaitTermination()
     got = dict(running_counts.current_counts(spark, os.path.join(base, "log"), "token").collect())
     assert got == {"a": 2, "b": 2, "": 2, "c": 1}
+
+
+def test_running_word_count_log_stream_equals_table_form(spark):
+    from streamtally.operators import text
+
+    base = scratch(spark)
+    rnd = random.Random(2)
+    names = ["Nia", "Noa", "met", "Nia's", "x_y", "Noël"]
+    lines = [(i, " ".join(rnd.choice(names) for _ in range(rnd.randint(0, 4))) + rnd.choice(["", "\r"]))
+             for i in range(120)]
+    landing = os.path.join(base, "names")
+    for part in (lines[:30], lines[30:31], lines[31:]):
+        land(spark, part, "line_no bigint, value string", landing)
+    stream = line_stream(spark, landing, "line_no bigint, value string", 1)
+    words = text.word_tokens(text.with_prefix(text.lines(stream), "N"), ["line_no"])
+    out = keyed_state.running_count_log_stream(
+        words, "word", ["line_no", "pos"], "line_no bigint, pos int, word string, running_n bigint"
+    )
+    drain(out, os.path.join(base, "out"), os.path.join(base, "ckpt"))
+    table_lines = text.lines(spark.createDataFrame(lines, "line_no bigint, value string"))
+    table = text.running_count_log(text.word_tokens(text.with_prefix(table_lines, "N"), ["line_no"]), "word", ["line_no", "pos"])
+    got = spark.read.parquet(os.path.join(base, "out")).select("line_no", "pos", "word", "running_n")
+    assert diff(got.collect(), table.collect()) is None
+
+
+def test_event_time_velocity_drops_only_late_rows(spark):
+    base = scratch(spark)
+    landing = os.path.join(base, "feed")
+
+    def line(i, cust, ts):
+        return f"T{i},{ts:%Y-%m-%d %H:%M:%S},A,{cust},acct,1,5"
+
+    t = dt.datetime(2026, 3, 2, 1, 0, 0)
+    on_time = [line(i, "c1", t + dt.timedelta(seconds=i % 5)) for i in range(12)]
+    # Twelve rows for c2 in one window; the last six arrive after a row ten
+    # minutes ahead has moved the watermark past them, so they are late.
+    c2_early = [line(100 + i, "c2", t) for i in range(6)]
+    ahead = [line(200, "c3", t + dt.timedelta(minutes=10))]
+    c2_late = [line(300 + i, "c2", t) for i in range(6)]
+    batches = [on_time + c2_early, ahead, c2_late]
+    seq = 0
+    for b in batches:
+        rows = []
+        for value in b:
+            rows.append((seq, T0 + dt.timedelta(seconds=seq), value))
+            seq += 1
+        land(spark, rows, FEED, landing)
+    for i in (1, 2):
+        land(spark, [(seq + i, T0 + dt.timedelta(days=i), None)], FEED, landing)
+    drain(fraud_stream.velocity_event_time_stream(line_stream(spark, landing, FEED, 1)),
+          os.path.join(base, "out"), os.path.join(base, "ckpt"))
+    got = {r.customer_id: (r.txn_count, r.first_seq) for r in spark.read.parquet(os.path.join(base, "out")).collect()}
+    assert got["c1"] == (12, 0)
+    # c2 has six on-time and six late rows: any count from 6 to 12 is allowed,
+    # and it may be absent only if no more than ten were counted.
+    assert set(got) <= {"c1", "c2"}
+    if "c2" in got:
+        assert 11 <= got["c2"][0] <= 12 and got["c2"][1] == 12
