@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.lookups import BROADCAST_MAX_ROWS, flag_listed, semi_join
+from streamtally.operators.lookups import BROADCAST_MAX_ROWS, broadcast_if_small, flag_listed, semi_join
 
 WINDOW_SECONDS = 10
 VELOCITY_LIMIT = 10
@@ -85,9 +85,32 @@ def city_change_from_marks(marks: DataFrame, changes: int = CITY_CHANGES_TO_ALER
     return marks.where(F.col("changes") >= changes).select("customer_id", "window_start", "seq", "raw", "arrived_at")
 
 
-def velocity_alerts(txn: DataFrame, time_col: str = "arrived_at", limit: int = VELOCITY_LIMIT) -> DataFrame:
-    """More than ``limit`` transactions per customer in a 10-second window of ``time_col``."""
-    return velocity_from_marks(windowed_rule_marks(txn, time_col), limit).drop("arrived_at")
+def velocity_alerts(
+    txn: DataFrame,
+    time_col: str = "arrived_at",
+    limit: int = VELOCITY_LIMIT,
+    seconds: int = WINDOW_SECONDS,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """More than ``limit`` transactions per customer in a 10-second window of ``time_col``.
+
+    Counts and first ``seq`` per ``(customer_id, window)`` are fixed-width hash
+    aggregates combined map-side, so only small partial rows are shuffled. The
+    alerting windows are materialised under the checkpoint folder and their
+    first raw lines fetched with a join on ``seq``, broadcast when the alert
+    set is proven small.
+    """
+    d = txn.where(F.col(time_col).isNotNull()).select("customer_id", "seq", window_start(time_col, seconds).alias("window_start"))
+    windows = (
+        d.groupBy("customer_id", "window_start")
+        .agg(F.count(F.lit(1)).alias("txn_count"), F.min("seq").alias("first_seq"))
+        .where(F.col("txn_count") > limit)
+        .checkpoint()
+    )
+    firsts = broadcast_if_small(windows, max_broadcast_rows)
+    lines = txn.select(F.col("seq").alias("_seq"), "raw")
+    out = lines.join(firsts, lines["_seq"] == firsts["first_seq"], "inner")
+    return out.select("customer_id", "window_start", "txn_count", "first_seq", "raw")
 
 
 def city_change_alerts(txn: DataFrame, time_col: str = "arrived_at", order_cols: tuple[str, ...] = ("seq",)) -> DataFrame:
