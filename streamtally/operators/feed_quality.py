@@ -49,7 +49,7 @@ def transaction_id_conflicts(txn: DataFrame) -> DataFrame:
     return per_id.where(F.col("versions") >= 2)
 
 
-def out_of_order_transactions(txn: DataFrame, n_buckets: int | None = None) -> DataFrame:
+def out_of_order_transactions(txn: DataFrame, n_buckets: int | None = None, bounds=None) -> DataFrame:
     """Rows whose ``txn_time`` is earlier than some earlier arrival of the same customer.
 
     The largest earlier time per customer is a running maximum in ``seq`` order,
@@ -63,6 +63,7 @@ def out_of_order_transactions(txn: DataFrame, n_buckets: int | None = None) -> D
         {"_prev_max": ("max", F.col("txn_time"))},
         include_current=False,
         n_buckets=n_buckets,
+        bounds=bounds,
     )
     late = run.where(F.col("_prev_max").isNotNull() & (F.col("txn_time") < F.col("_prev_max")))
     return late.select(

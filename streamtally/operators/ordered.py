@@ -37,10 +37,24 @@ def default_buckets(df: DataFrame) -> int:
     return max(16, 4 * parts)
 
 
-def range_bucket(df: DataFrame, order_col: str, n_buckets: int) -> Column:
-    """A monotone bucket number of ``order_col`` with ``n_buckets`` equal-width ranges."""
+def order_bounds(df: DataFrame, order_col: str) -> tuple[int | None, int | None]:
+    """Smallest and largest value of a numeric order column (one small aggregate).
+
+    Run it on the stored table rather than on a derived frame: Parquet then
+    reads only that one column.
+    """
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    lo, hi = (row["lo"], row["hi"]) if row is not None else (None, None)
+    return (row["lo"], row["hi"]) if row is not None else (None, None)
+
+
+def range_bucket(
+    df: DataFrame, order_col: str, n_buckets: int, bounds: tuple[int | None, int | None] | None = None
+) -> Column:
+    """A monotone bucket number of ``order_col`` with ``n_buckets`` equal-width ranges.
+
+    ``bounds`` (any range covering the column) avoids evaluating ``df`` to find it.
+    """
+    lo, hi = bounds if bounds is not None else order_bounds(df, order_col)
     if lo is None:
         return F.lit(0).cast("long")
     width = max(1, -(-(int(hi) - int(lo) + 1) // n_buckets))
@@ -54,6 +68,7 @@ def keyed_running(
     aggs: dict[str, tuple[str, Column | None]],
     include_current: bool = True,
     n_buckets: int | None = None,
+    bounds: tuple[int | None, int | None] | None = None,
 ) -> DataFrame:
     """Add running aggregates per key over rows ordered by ``order_cols``.
 
@@ -61,13 +76,14 @@ def keyed_running(
     ``count`` (column ignored), ``sum``, ``max`` or ``min``. With
     ``include_current`` the row itself is part of its running value, otherwise
     only strictly earlier rows are (``max`` of nothing is null, ``count`` 0).
-    The first order column defines the buckets and must be numeric.
+    The first order column defines the buckets and must be numeric;
+    ``bounds`` may give a range covering it (see ``range_bucket``).
     """
     keys = list(keys)
     order_cols = list(order_cols)
     n_buckets = n_buckets or default_buckets(df)
     b = "_bucket"
-    d = df.withColumn(b, range_bucket(df, order_cols[0], n_buckets))
+    d = df.withColumn(b, range_bucket(df, order_cols[0], n_buckets, bounds))
 
     local_w = Window.partitionBy(*keys, b).orderBy(*order_cols)
     frame = local_w.rowsBetween(_UNBOUNDED, 0 if include_current else -1)
@@ -126,7 +142,12 @@ def keyed_running(
 
 
 def keyed_row_number(
-    df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], name: str = "rn", n_buckets: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order_cols: Sequence[str],
+    name: str = "rn",
+    n_buckets: int | None = None,
+    bounds: tuple[int | None, int | None] | None = None,
 ) -> DataFrame:
     """1-based position of each row among its key's rows in order (skew-safe)."""
-    return keyed_running(df, keys, order_cols, {name: ("count", None)}, n_buckets=n_buckets)
+    return keyed_running(df, keys, order_cols, {name: ("count", None)}, n_buckets=n_buckets, bounds=bounds)

@@ -10,7 +10,9 @@ from streamtally.operators.ordered import keyed_running
 TRIGGER_EVERY = 5
 
 
-def every_nth_totals(records: DataFrame, every: int = TRIGGER_EVERY, n_buckets: int | None = None) -> DataFrame:
+def every_nth_totals(
+    records: DataFrame, every: int = TRIGGER_EVERY, n_buckets: int | None = None, bounds=None
+) -> DataFrame:
     """At every ``every``-th record of a month: cumulative profit and count.
 
     Carries the category and product of the month's first record. Totals never
@@ -23,6 +25,7 @@ def every_nth_totals(records: DataFrame, every: int = TRIGGER_EVERY, n_buckets:
         ["seq"],
         {"record_count": ("count", None), "profit_total": ("sum", F.col("profit"))},
         n_buckets=n_buckets,
+        bounds=bounds,
     )
     firsts = run.where(F.col("record_count") == 1).select(
         "month", F.col("category").alias("first_category"), F.col("product").alias("first_product")

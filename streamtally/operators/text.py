@@ -59,13 +59,13 @@ def line_count(df: DataFrame, col: str = "line") -> DataFrame:
 
 
 def running_count_log(
-    df: DataFrame, key: str, order_cols: list[str], name: str = "running_n", n_buckets: int | None = None
+    df: DataFrame, key: str, order_cols: list[str], name: str = "running_n", n_buckets: int | None = None, bounds=None
 ) -> DataFrame:
     """Per row, how many rows with the same ``key`` came at or before it in order.
 
     The per-record form of a running count; skew-safe for Zipf-distributed keys.
     """
-    return keyed_running(df, [key], order_cols, {name: ("count", None)}, n_buckets=n_buckets)
+    return keyed_running(df, [key], order_cols, {name: ("count", None)}, n_buckets=n_buckets, bounds=bounds)
 
 
 def distinct_records(topic: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import feed_quality, fraud, ingest, lookups, sketches
+from streamtally.operators.ordered import order_bounds
 from streamtally.sources.tables import read_table
 
 
@@ -123,7 +124,8 @@ def transaction_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_order_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_quality.out_of_order_transactions(transactions(spark, data_dir))
+    bounds = order_bounds(read_table(spark, data_dir, "txn_feed").select("seq"), "seq")
+    return feed_quality.out_of_order_transactions(transactions(spark, data_dir), bounds=bounds)
 
 
 def hourly_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import blocks, ingest, routing, sales
+from streamtally.operators.ordered import order_bounds
 from streamtally.sources.tables import read_table
 
 
+def _seq_bounds(spark: SparkSession, data_dir: str, table: str):
+    """Range of ``seq`` read from the stored table (one column of Parquet)."""
+    return order_bounds(read_table(spark, data_dir, table).select("seq"), "seq")
+
+
 def number_parity_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.parity_route(read_table(spark, data_dir, "number_lines"))
 
@@ -21,15 +27,15 @@ def ingest_keyed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_block_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blocks.block_sums(ingest_keyed_values(spark, data_dir))
+    return blocks.block_sums(ingest_keyed_values(spark, data_dir), bounds=_seq_bounds(spark, data_dir, "keyed_value_lines"))
 
 
 def keyed_block_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blocks.block_reduce(ingest_keyed_values(spark, data_dir))
+    return blocks.block_reduce(ingest_keyed_values(spark, data_dir), bounds=_seq_bounds(spark, data_dir, "keyed_value_lines"))
 
 
 def keyed_block_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blocks.block_collect(ingest_keyed_values(spark, data_dir))
+    return blocks.block_collect(ingest_keyed_values(spark, data_dir), bounds=_seq_bounds(spark, data_dir, "keyed_value_lines"))
 
 
 def ingest_profit_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +43,7 @@ def ingest_profit_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_profit_every_fifth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.every_nth_totals(ingest_profit_records(spark, data_dir))
+    return sales.every_nth_totals(ingest_profit_records(spark, data_dir), bounds=_seq_bounds(spark, data_dir, "profit_lines"))
 
 
 def monthly_profit_average(spark: SparkSession, data_dir: str) -> DataFrame:

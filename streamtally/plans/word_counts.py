@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import text
+from streamtally.operators.ordered import order_bounds
 from streamtally.sources.tables import read_table
 
 PREFIX = "N"
@@ -18,6 +19,10 @@ def _records(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
     return text.distinct_records(read_table(spark, data_dir, "topic_records"), columns)
 
 
+def _line_bounds(spark: SparkSession, data_dir: str):
+    return order_bounds(read_table(spark, data_dir, "name_lines").select("line_no"), "line_no")
+
+
 def prefix_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.word_count(text.with_prefix(_name_lines(spark, data_dir), PREFIX))
 
@@ -36,12 +41,12 @@ def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_word_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
     words = text.word_tokens(text.with_prefix(_name_lines(spark, data_dir), PREFIX), ["line_no"])
-    return text.running_count_log(words, "word", ["line_no", "pos"])
+    return text.running_count_log(words, "word", ["line_no", "pos"], bounds=_line_bounds(spark, data_dir))
 
 
 def running_line_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = text.with_prefix(_name_lines(spark, data_dir), PREFIX)
-    return text.running_count_log(kept, "line", ["line_no"])
+    return text.running_count_log(kept, "line", ["line_no"], bounds=_line_bounds(spark, data_dir))
 
 
 def topic_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
