@@ -237,3 +237,20 @@ def alerts_per_transaction(alerts: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("rule")).alias("rules"),
         F.count(F.lit(1)).cast("int").alias("alert_count"),
     )
+
+
+def velocity_histogram(txn: DataFrame, time_col: str = "arrived_at", seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """How many (customer, window) groups hold exactly ``txn_count`` transactions.
+
+    The distribution behind the velocity threshold: it shows how many windows
+    a different limit would flag. Two hash aggregations, both combined map-side.
+    """
+    d = txn.where(F.col(time_col).isNotNull()).select("customer_id", window_start(time_col, seconds).alias("w"))
+    per_window = d.groupBy("customer_id", "w").agg(F.count(F.lit(1)).alias("txn_count"))
+    return per_window.groupBy("txn_count").agg(F.count(F.lit(1)).alias("windows"))
+
+
+def rule_overlap(per_transaction: DataFrame) -> DataFrame:
+    """Alerted transactions per combination of rules, e.g. ``watchlist+lost_card``."""
+    combo = F.array_join(F.col("rules"), "+")
+    return per_transaction.groupBy(combo.alias("rules")).agg(F.count(F.lit(1)).alias("transactions"))

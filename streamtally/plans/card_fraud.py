@@ -150,3 +150,13 @@ def approx_distinct_customers_per_hour(spark: SparkSession, data_dir: str) -> Da
 
 def approx_amount_quantiles_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_amount_quantiles_per_city(transactions(spark, data_dir))
+
+
+def velocity_window_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of customer arrival windows per transaction count, for tuning the velocity limit."""
+    return fraud.velocity_histogram(transactions(spark, data_dir))
+
+
+def fraud_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerted transactions per combination of rules that fired on them."""
+    return fraud.rule_overlap(fraud_alerts_per_transaction(spark, data_dir))
