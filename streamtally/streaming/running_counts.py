@@ -61,11 +61,20 @@ def start_update_log(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str = "1 second",
+    text_dir: str | None = None,
+    render=None,
 ) -> StreamingQuery:
-    """Run an update-mode aggregation, storing each micro-batch's changed rows."""
+    """Run an update-mode aggregation, storing each micro-batch's changed rows.
+
+    With ``text_dir`` and ``render`` (a function from the changed rows to a
+    one-column ``value`` frame, e.g. ``sinks.files.tuple_text``) each
+    micro-batch's updates are also written as text under ``batch_id=N``.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
+        if text_dir and render:
+            render(batch).write.mode("overwrite").text(os.path.join(text_dir, f"batch_id={batch_id}"))
 
     w = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)

@@ -116,10 +116,15 @@ def test_running_counts_update_log_and_topic_dedup(spark):
     land(spark, recs[2:] + recs[2:3], topic_schema, landing)
     topic = line_stream(spark, landing, topic_schema, 1)
     counts = running_counts.space_token_counts_stream(running_counts.distinct_records_stream(topic))
-    q = running_counts.start_update_log(counts, os.path.join(base, "log"), os.path.join(base, "ckpt"))
+    from streamtally.sinks import files
+
+    q = running_counts.start_update_log(counts, os.path.join(base, "log"), os.path.join(base, "ckpt"),
+                                        text_dir=os.path.join(base, "text"), render=files.tuple_text)
     q.awaitTermination()
     got = dict(running_counts.current_counts(spark, os.path.join(base, "log"), "token").collect())
     assert got == {"a": 2, "b": 2, "": 2, "c": 1}
+    text = {r.value for r in spark.read.text(os.path.join(base, "text")).collect()}
+    assert "(a,2)" in text and "(c,1)" in text
 
 
 def test_running_word_count_log_stream_equals_table_form(spark):
