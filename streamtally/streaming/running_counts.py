@@ -72,9 +72,16 @@ def start_update_log(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
-        if text_dir and render:
+        if not (text_dir and render):
+            batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
+            return
+        # Two writes of one micro-batch: keep it so the stateful plan runs once.
+        batch.persist()
+        try:
+            batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
             render(batch).write.mode("overwrite").text(os.path.join(text_dir, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
 
     w = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
