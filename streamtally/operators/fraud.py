@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators.lookups import BROADCAST_MAX_ROWS, broadcast_if_small, flag_listed, semi_join
+from streamtally.session import materialize
 
 WINDOW_SECONDS = 10
 VELOCITY_LIMIT = 10
@@ -96,17 +97,17 @@ def velocity_alerts(
 
     Counts and first ``seq`` per ``(customer_id, window)`` are fixed-width hash
     aggregates combined map-side, so only small partial rows are shuffled. The
-    alerting windows are materialised under the checkpoint folder and their
-    first raw lines fetched with a join on ``seq``, broadcast when the alert
-    set is proven small.
+    alerting windows are materialised under the checkpoint folder (when one is
+    configured) and their first raw lines fetched with a join on ``seq``,
+    broadcast when the alert set is proven small.
     """
     d = txn.where(F.col(time_col).isNotNull()).select("customer_id", "seq", window_start(time_col, seconds).alias("window_start"))
     windows = (
         d.groupBy("customer_id", "window_start")
         .agg(F.count(F.lit(1)).alias("txn_count"), F.min("seq").alias("first_seq"))
         .where(F.col("txn_count") > limit)
-        .checkpoint()
     )
+    windows = materialize(windows)
     firsts = broadcast_if_small(windows, max_broadcast_rows)
     lines = txn.select(F.col("seq").alias("_seq"), "raw")
     out = lines.join(firsts, lines["_seq"] == firsts["first_seq"], "inner")

@@ -5,7 +5,21 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a result that is used more than once.
+
+    With a checkpoint folder configured the rows are written there once
+    (reliable ``checkpoint``, which survives lost executors); without one the
+    frame is returned unchanged and recomputed where it is used again.
+    """
+    return df.checkpoint() if has_checkpoint_root(df.sparkSession) else df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

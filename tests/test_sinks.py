@@ -30,3 +30,16 @@ def test_hour_folders(spark):
     ts = spark.createDataFrame([(dt.datetime(2026, 3, 2, 1, 30, tzinfo=dt.timezone.utc), "x")], "ts timestamp, value string")
     files.write_lines(files.with_hour_bucket(ts, "ts").select("value", "bucket"), os.path.join(base, "b"), partition_by="bucket")
     assert os.path.isdir(os.path.join(base, "b", "bucket=2026-03-02--01"))
+
+
+def test_text_scan_reads_crlf_lines(spark):
+    from streamtally.operators import text
+    from streamtally.sources.tables import text_scan
+
+    base = new_work_dir(spark, "text-in")
+    os.makedirs(base, exist_ok=True)
+    with open(os.path.join(base, "names.txt"), "wb") as fh:
+        fh.write(b"Noman\r\nNicole\r\nNoman\r\nalex\r\n\r\nNoman Nate\r\n")
+    lines = text_scan(spark, base).withColumnRenamed("value", "line")
+    counts = dict(text.word_count(text.with_prefix(lines, "N")).collect())
+    assert counts == {"Noman": 3, "Nicole": 1, "Nate": 1}
