@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.operators import text
+from pyspark.sql import functions as F
+
+from streamtally.functions.text import word_array
+from streamtally.operators import sketches, text
 from streamtally.operators.ordered import order_bounds
 from streamtally.sources.tables import read_table
 
@@ -69,7 +72,10 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.heavy_hitters(topic_words(spark, data_dir), phi=0.001)
+    """Words holding at least 0.1% of all word occurrences, from a small-memory summary."""
+    recs = _records(spark, data_dir, ["partition", "offset", "value"]).where("value IS NOT NULL")
+    words = recs.select(F.explode(word_array("value")).alias("word"))
+    return sketches.heavy_hitters(words, "word", phi=0.001, eps=0.0001)
 
 
 def word_count_hourly_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,29 @@ def test_risk_model_held_out_auc(spark, tables_dir):
     assert held.count() > 0
     assert auc > 0.8
     assert scored.count() == card_fraud.transactions(spark, tables_dir).count()
+
+
+def test_misra_gries_bounds_when_summaries_prune(spark):
+    import random
+
+    from streamtally.operators import sketches
+
+    rnd = random.Random(9)
+    items = [f"w{min(int(rnd.paretovariate(1.1)), 50)}" if rnd.random() < 0.5 else f"u{rnd.randint(0, 100_000)}"
+             for _ in range(40_000)]
+    df = spark.createDataFrame([(w,) for w in items], "word string").repartition(6)
+    eps = 0.002
+    true = Counter(items)
+    n = len(items)
+    merged = dict(sketches.merge_summaries(sketches.task_summaries(df, "word", eps)).collect())
+    assert len(merged) < len(true)  # the summaries really pruned
+    for w, c in true.items():
+        est = merged.get(w, 0)
+        assert c - eps * n <= est <= c
+    phi = 0.01
+    hh = dict(sketches.heavy_hitters(df, "word", phi=phi, eps=eps).collect())
+    for w, c in true.items():
+        if c >= phi * n:
+            assert w in hh
+        if c < (phi - eps) * n:
+            assert w not in hh
