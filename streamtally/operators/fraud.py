@@ -133,10 +133,17 @@ def alerts_with_arrival(
 
 
 def marked_transactions(
-    txn: DataFrame, watch: DataFrame, lost: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    txn: DataFrame,
+    watch: DataFrame,
+    lost: DataFrame,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Transactions with their window marks and the ``_watched`` / ``_lost`` list flags."""
-    base = txn.select("seq", "arrived_at", "customer_id", "card_id", "city", "raw")
+    """Transactions with their window marks and the ``_watched`` / ``_lost`` list flags.
+
+    ``extra`` names further transaction columns to carry along.
+    """
+    base = txn.select("seq", "arrived_at", "customer_id", "card_id", "city", "raw", *extra)
     marks = windowed_rule_marks(base)
     marks = flag_listed(marks, watch, "customer_id", "_watched", max_broadcast_rows)
     return flag_listed(marks, lost, "card_id", "_lost", max_broadcast_rows)
@@ -207,6 +214,16 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
     return alerts.select("rule", "seq", tag.alias("tag"), message.alias("message"))
 
 
+def alerted() -> Column:
+    """True for a marked transaction (see ``marked_transactions``) that raises at least one rule alert."""
+    return (
+        F.col("_watched")
+        | F.col("_lost")
+        | ((F.col("txn_count") > VELOCITY_LIMIT) & (F.col("seq") == F.col("first_seq")))
+        | (F.col("changes") >= CITY_CHANGES_TO_ALERT)
+    )
+
+
 def alerts_per_transaction_from_marks(marks: DataFrame) -> DataFrame:
     """One row per alerted transaction, straight from its marked row.
 

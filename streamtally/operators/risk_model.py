@@ -30,8 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import normalised_city
-from streamtally.operators.fraud import windowed_rule_marks
-from streamtally.operators.lookups import broadcast_if_small
+from streamtally.operators.fraud import alerted, marked_transactions
 
 FEATURES = [
     "log_amount",
@@ -47,15 +46,15 @@ FEATURES = [
 HELD_OUT_PERCENT = 20
 
 
-def transaction_features(txn: DataFrame, watch: DataFrame, lost: DataFrame) -> DataFrame:
-    """One row per transaction: ``seq``, ``customer_id`` and the model features."""
-    marks = windowed_rule_marks(txn.select("seq", "arrived_at", "txn_time", "customer_id", "card_id", "city", "raw", "amount"))
-    watched = broadcast_if_small(watch.select(F.col("customer_id").alias("_w")).distinct())
-    listed = broadcast_if_small(lost.select(F.col("card_id").alias("_c")).distinct())
-    d = marks.join(watched, marks["customer_id"] == watched["_w"], "left").join(
-        listed, marks["card_id"] == listed["_c"], "left"
-    )
+def labelled_features(txn: DataFrame, watch: DataFrame, lost: DataFrame) -> DataFrame:
+    """One row per transaction: ``seq``, ``customer_id``, the features, ``label`` and ``split``.
+
+    Features and label come from the same marked rows (one shuffle of the
+    feed): a transaction's alerts are all decided on its own marked row.
+    """
+    d = marked_transactions(txn, watch, lost, extra=("txn_time", "amount"))
     lag = (F.unix_seconds("arrived_at") - F.unix_seconds("txn_time")) / 3600.0
+    held_out = F.pmod(F.xxhash64("seq"), F.lit(100)) < HELD_OUT_PERCENT
     return d.select(
         "seq",
         "customer_id",
@@ -66,19 +65,9 @@ def transaction_features(txn: DataFrame, watch: DataFrame, lost: DataFrame) -> D
         (normalised_city("city") == "").cast("double").alias("city_blank"),
         F.coalesce(F.least(F.greatest(lag, F.lit(-48.0)), F.lit(48.0)), F.lit(0.0)).alias("lag_hours"),
         F.col("txn_time").isNull().cast("double").alias("time_missing"),
-        F.col("_w").isNotNull().cast("double").alias("on_watchlist"),
-        F.col("_c").isNotNull().cast("double").alias("card_listed"),
-    )
-
-
-def labelled(features: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Features with ``label`` 1 when the transaction raised any rule alert, and its split."""
-    alerted = alerts.select(F.col("seq").alias("_s")).distinct().withColumn("_hit", F.lit(1.0))
-    d = features.join(alerted, features["seq"] == alerted["_s"], "left")
-    held_out = F.pmod(F.xxhash64("seq"), F.lit(100)) < HELD_OUT_PERCENT
-    return d.select(
-        *features.columns,
-        F.coalesce(F.col("_hit"), F.lit(0.0)).alias("label"),
+        F.col("_watched").cast("double").alias("on_watchlist"),
+        F.col("_lost").cast("double").alias("card_listed"),
+        alerted().cast("double").alias("label"),
         F.when(held_out, "held_out").otherwise("train").alias("split"),
     )
 

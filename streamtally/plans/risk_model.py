@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.operators import fraud, risk_model
+from streamtally.operators import risk_model
 from streamtally.plans.card_fraud import lost_rows, transactions, watch_rows
 from streamtally.session import materialize
 
@@ -12,6 +12,5 @@ from streamtally.session import materialize
 def fraud_alert_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction: a fraud score in [0, 1], its rule-alert label and its train/held-out split."""
     txn, watch, lost = transactions(spark, data_dir), watch_rows(spark, data_dir), lost_rows(spark, data_dir)
-    alerts = fraud.card_fraud_alerts(txn, watch, lost)
-    data = materialize(risk_model.labelled(risk_model.transaction_features(txn, watch, lost), alerts))
+    data = materialize(risk_model.labelled_features(txn, watch, lost))
     return risk_model.fit_and_score(data)
