@@ -16,6 +16,8 @@ one shuffle of the transactions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -185,32 +187,37 @@ def card_fraud_alerts(txn: DataFrame, watch: DataFrame, lost: DataFrame, **kw) -
     return alerts_with_arrival(txn, watch, lost, **kw).select(*ALERT_COLUMNS)
 
 
-# Alarm tag of each rule in the rendered alert text.
-ALERT_TAGS = {
-    "watchlist": "____ALARM___",
-    "lost_card": "__ALARM__",
-    "velocity": "__ALARM__",
-    "city_change": "__ALARM__",
+# Alarm tag and message template of each rule in the rendered alert text.
+# {C} is the customer id, {R} the raw transaction line, {N} the window's count.
+ALERT_TEXT = {
+    "watchlist": ("____ALARM___", "Transaction: ({C},{R}) is by an ALARMED customer"),
+    "lost_card": ("__ALARM__", "Transaction: ({C},{R}) issued via LOST card"),
+    "velocity": ("__ALARM__", "({C},{R},{N}) marked for >10 TXNs"),
+    "city_change": ("__ALARM__", "({C},{R})marked for FREQUENT city changes"),
 }
 
 
-def alert_messages(alerts: DataFrame) -> DataFrame:
-    """Render each alert as its tag and alarm text.
+def _render(template: str, values: dict[str, Column]) -> Column:
+    """Fill ``{X}`` placeholders of ``template`` with columns; values are inserted unchanged."""
+    parts: list[Column] = []
+    pos = 0
+    for m in re.finditer(r"\{([A-Z])\}", template):
+        parts += [F.lit(template[pos : m.start()]), values[m.group(1)]]
+        pos = m.end()
+    parts.append(F.lit(template[pos:]))
+    return F.concat(*parts)
 
-    watchlist: ``Transaction: (C,R) is by an ALARMED customer``;
-    lost_card: ``Transaction: (C,R) issued via LOST card``;
-    velocity: ``(C,R,N) marked for >10 TXNs``;
-    city_change: ``(C,R)marked for FREQUENT city changes`` (no space before "marked").
-    """
-    c, r, n = F.col("customer_id"), F.col("raw"), F.col("txn_count").cast("string")
+
+def alert_messages(alerts: DataFrame) -> DataFrame:
+    """Render each alert as its tag and alarm text (see ``ALERT_TEXT``)."""
+    values = {"C": F.col("customer_id"), "R": F.col("raw"), "N": F.col("txn_count").cast("string")}
     rule = F.col("rule")
-    message = (
-        F.when(rule == "watchlist", F.concat(F.lit("Transaction: ("), c, F.lit(","), r, F.lit(") is by an ALARMED customer")))
-        .when(rule == "lost_card", F.concat(F.lit("Transaction: ("), c, F.lit(","), r, F.lit(") issued via LOST card")))
-        .when(rule == "velocity", F.concat(F.lit("("), c, F.lit(","), r, F.lit(","), n, F.lit(") marked for >10 TXNs")))
-        .when(rule == "city_change", F.concat(F.lit("("), c, F.lit(","), r, F.lit(")marked for FREQUENT city changes")))
-    )
-    tag = F.when(rule == "watchlist", F.lit(ALERT_TAGS["watchlist"])).otherwise(F.lit(ALERT_TAGS["lost_card"]))
+    tag, message = None, None
+    for name, (t, template) in ALERT_TEXT.items():
+        cond = rule == name
+        tag = F.when(cond, F.lit(t)) if tag is None else tag.when(cond, F.lit(t))
+        text = _render(template, values)
+        message = F.when(cond, text) if message is None else message.when(cond, text)
     return alerts.select("rule", "seq", tag.alias("tag"), message.alias("message"))
 
 

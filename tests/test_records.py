@@ -1,4 +1,7 @@
-"""Blocks, every-fifth totals, routing, joins and text counts on small hand-built inputs."""
+"""Blocks, every-fifth totals, routing, joins and text counts on small hand-built inputs.
+
+Names, ids, products and states below are made up for the tests.
+"""
 
 from __future__ import annotations
 
