@@ -35,21 +35,37 @@ def semi_join(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows:
 
 
 def flag_listed(
-    rows: DataFrame, lookup: DataFrame, key: str, name: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    name: str,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    keys_are_distinct: bool = False,
 ) -> DataFrame:
     """Add boolean ``name``: whether the row's ``key`` appears in ``lookup``.
 
     A left join against the list's distinct keys: rows are neither dropped nor
     multiplied by repeated list entries, and a small list is broadcast so the
-    rows are not shuffled.
+    rows are not shuffled. Pass ``keys_are_distinct`` when ``lookup`` already
+    holds each key once (e.g. materialised ahead of a stream) to skip the
+    deduplication.
     """
     lk = f"_lookup_{name}"
-    keys = lookup.select(F.col(key).alias(lk)).where(F.col(lk).isNotNull()).distinct()
+    keys = lookup.select(F.col(key).alias(lk)).where(F.col(lk).isNotNull())
+    if not keys_are_distinct:
+        keys = keys.distinct()
     keys = broadcast_if_small(keys, max_broadcast_rows)
     joined = rows.join(keys, rows[key] == keys[lk], "left")
     return joined.withColumn(name, F.col(lk).isNotNull()).drop(lk)
 
 
+def distinct_keys(lookup: DataFrame, key: str) -> DataFrame:
+    """The list's distinct non-null keys, materialised once (for jobs that reuse them)."""
+    from streamtally.session import materialize
+
+    return materialize(lookup.select(key).where(F.col(key).isNotNull()).distinct())
+
+
 def latest_by_key(df: DataFrame, key: str, order_col: str = "seq", count_as: str | None = None) -> DataFrame:
     """One row per ``key``: the row with the largest ``order_col`` (later entries win).
 
