@@ -7,7 +7,6 @@ returns the job's result as a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamtally.operators import feed_quality, fraud, ingest, lookups, sketches
 from streamtally.operators.ordered import order_bounds
