@@ -76,13 +76,6 @@ def windowed_rule_marks(
     ).drop("_change")
 
 
-def velocity_from_marks(marks: DataFrame, limit: int = VELOCITY_LIMIT) -> DataFrame:
-    """One row per window with more than ``limit`` rows, carried by its first row."""
-    return marks.where((F.col("txn_count") > limit) & (F.col("seq") == F.col("first_seq"))).select(
-        "customer_id", "window_start", "txn_count", F.col("seq").alias("first_seq"), "raw", "arrived_at"
-    )
-
-
 def city_change_from_marks(marks: DataFrame, changes: int = CITY_CHANGES_TO_ALERT) -> DataFrame:
     """Rows at or after the window's second city change."""
     return marks.where(F.col("changes") >= changes).select("customer_id", "window_start", "seq", "raw", "arrived_at")
@@ -254,16 +247,6 @@ def alerts_per_transaction_from_marks(marks: DataFrame) -> DataFrame:
     return out.select("seq", "customer_id", "raw", F.array_sort("_rules").alias("rules"), F.size("_rules").alias("alert_count"))
 
 
-def alerts_per_transaction(alerts: DataFrame) -> DataFrame:
-    """One row per alerted ``seq`` with its sorted distinct rules and alert count."""
-    return alerts.groupBy("seq").agg(
-        F.any_value("customer_id").alias("customer_id"),
-        F.any_value("raw").alias("raw"),
-        F.sort_array(F.collect_set("rule")).alias("rules"),
-        F.count(F.lit(1)).cast("int").alias("alert_count"),
-    )
-
-
 def velocity_histogram(txn: DataFrame, time_col: str = "arrived_at", seconds: int = WINDOW_SECONDS) -> DataFrame:
     """How many (customer, window) groups hold exactly ``txn_count`` transactions.
 

@@ -43,3 +43,22 @@ def test_text_scan_reads_crlf_lines(spark):
     lines = text_scan(spark, base).withColumnRenamed("value", "line")
     counts = dict(text.word_count(text.with_prefix(lines, "N")).collect())
     assert counts == {"Noman": 3, "Nicole": 1, "Nate": 1}
+
+
+def test_text_stream_to_committed_text_files(spark):
+    from pyspark.sql import functions as F
+
+    from streamtally.operators import text
+    from streamtally.sources.tables import text_line_stream
+
+    base = new_work_dir(spark, "text-stream")
+    landing = os.path.join(base, "in")
+    os.makedirs(landing, exist_ok=True)
+    with open(os.path.join(landing, "a.txt"), "wb") as fh:
+        fh.write("Hi \nHi\nHi\na\U0001F600\n".encode())
+    lines = text_line_stream(spark, landing).select(F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"), "value")
+    rendered = files.formatted(text.message_lengths(lines), "{} {}", "message", "length")
+    q = files.start_text_stream(rendered, os.path.join(base, "out"), os.path.join(base, "ckpt"), available_now=True)
+    q.awaitTermination()
+    got = sorted(r.value for r in spark.read.text(os.path.join(base, "out")).collect())
+    assert got == sorted(["Hi 2", "Hi 2", "Hi  3", "a\U0001F600 3"])
