@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.text import hour_bucket_label
 from streamtally.operators import ingest, routing
 from streamtally.plans import card_fraud, master_files, records, word_counts
 from streamtally.sinks import files
@@ -84,6 +85,14 @@ def publish_word_count_hourly_buckets(spark: SparkSession, tables_dir: str, out_
     return [path]
 
 
+def publish_hourly_volume(spark: SparkSession, tables_dir: str, out_dir: str) -> list[str]:
+    """Hourly volume per city, one ``bucket=yyyy-MM-dd--HH`` folder per arrival hour."""
+    path = os.path.join(out_dir, "hourly_transaction_volume")
+    vol = card_fraud.hourly_transaction_volume(spark, tables_dir)
+    vol.withColumn("bucket", hour_bucket_label("hour")).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    return [path]
+
+
 def publish_people_places(spark: SparkSession, tables_dir: str, out_dir: str) -> list[str]:
     """Typed persons and places with quarantines, and every join variant as text lines."""
     out = []
@@ -147,6 +156,7 @@ JOBS = {
     "prefix_word_count": publish_prefix_word_count,
     "prefix_line_count": publish_prefix_line_count,
     "word_count_hourly_buckets": publish_word_count_hourly_buckets,
+    "hourly_volume": publish_hourly_volume,
     "people_places": publish_people_places,
     "number_routes": publish_number_routes,
     "keyed_and_sales": publish_keyed_and_sales,

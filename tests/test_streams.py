@@ -183,3 +183,14 @@ def test_event_time_velocity_drops_only_late_rows(spark):
     assert set(got) <= {"c1", "c2"}
     if "c2" in got:
         assert 11 <= got["c2"][0] <= 12 and got["c2"][1] == 12
+
+
+def test_live_fraud_job_entry(spark, tables_dir):
+    from streamtally.streaming import live
+
+    base = scratch(spark)
+    feed_dir = os.path.join(base, "feed")
+    spark.createDataFrame(txn_rows(60), FEED).write.mode("append").parquet(feed_dir)
+    q = live.start(spark, tables_dir, feed_dir, os.path.join(base, "out"), os.path.join(base, "ckpt"), once=True)
+    q.awaitTermination()
+    assert sum(p["numInputRows"] for p in q.recentProgress) >= 60
