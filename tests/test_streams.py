@@ -194,3 +194,19 @@ def test_live_fraud_job_entry(spark, tables_dir):
     q = live.start(spark, tables_dir, feed_dir, os.path.join(base, "out"), os.path.join(base, "ckpt"), once=True)
     q.awaitTermination()
     assert sum(p["numInputRows"] for p in q.recentProgress) >= 60
+
+
+def test_offset_high_water_dedup_across_micro_batches(spark):
+    base = scratch(spark)
+    topic_schema = "partition int, offset bigint, ts timestamp, key string, value string"
+    recs = [(p, o, T0 + dt.timedelta(minutes=o), None, v) for p, o, v in
+            [(0, 0, "a b a"), (0, 1, None), (1, 0, "b  c "), (1, 1, "")]]
+    landing = os.path.join(base, "topic")
+    # The second file redelivers (0, 0) and (0, 1), as after a consumer restart.
+    land(spark, recs[:2] + recs[:1], topic_schema, landing)
+    land(spark, recs[2:] + recs[2:3] + recs[:2], topic_schema, landing)
+    topic = line_stream(spark, landing, topic_schema, 1)
+    out = running_counts.message_lengths_stream(running_counts.distinct_by_offset(topic))
+    drain(out, os.path.join(base, "out"), os.path.join(base, "ckpt"))
+    got = sorted((r.partition, r.offset, r.length) for r in spark.read.parquet(os.path.join(base, "out")).collect())
+    assert got == [(0, 0, 5), (1, 0, 5), (1, 1, 0)]
