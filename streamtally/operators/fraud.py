@@ -7,11 +7,13 @@
 * city_change: within a customer's 10-second window, every transaction from the
   second change of city onward.
 
-The two list rules are semi-joins against lookups that are loaded completely
-before any transaction is checked. Both window rules partition by
+The list rules check lookups that are loaded completely before any
+transaction is checked: on their own as broadcast semi-joins, in the merged job
+as broadcast flag joins on the marked rows. Both window rules partition by
 ``(customer_id, window_start)``: a customer who owns a large share of the feed
 is still spread over all of its windows, and in the merged job both rules share
-one shuffle of the transactions.
+one shuffle of the transactions. The standalone velocity rule needs no row
+order and runs as a map-side combined aggregation instead.
 """
 
 from __future__ import annotations
