@@ -44,5 +44,4 @@ def test_job_matches_sql(spark, tables, name):
 
 
 def test_every_sql_file_has_a_job():
-    stream_only = {"topic_running_word_count", "topic_space_token_count", "topic_message_lengths"}
-    assert set(expected_sql.names()) - set(JOBS) == stream_only
+    assert set(expected_sql.names()) <= set(JOBS)
