@@ -65,6 +65,8 @@ def block_stream(rows: DataFrame, size: int = 10, collect: bool = False) -> Data
 def _every_nth_processor(every: int):
     def process(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         batch = _sorted_batch(pdfs)
+        if batch.empty:
+            return
         if state.exists:
             n0, total0, cat, prod = state.get
         else:
@@ -101,9 +103,11 @@ def every_nth_stream(records: DataFrame, every: int = 5) -> DataFrame:
     )
 
 
-def _running_count_processor(order_cols: list[str], key_col: str, out_schema_cols: list[str]):
+def _running_count_processor(order_cols: list[str], out_schema_cols: list[str]):
     def process(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(pdfs), ignore_index=True).sort_values(order_cols, kind="stable")
+        if batch.empty:
+            return
         n0 = int(state.get[0]) if state.exists else 0
         running = n0 + np.arange(1, len(batch) + 1, dtype=np.int64)
         state.update((int(running[-1]),))
@@ -122,7 +126,7 @@ def running_count_log_stream(rows: DataFrame, key_col: str, order_cols: list[str
     """
     cols = [c.strip().split(" ")[0] for c in out_schema.split(",")]
     return rows.groupBy(key_col).applyInPandasWithState(
-        _running_count_processor(order_cols, key_col, cols),
+        _running_count_processor(order_cols, cols),
         out_schema,
         "n long",
         "append",
