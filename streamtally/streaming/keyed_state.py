@@ -20,7 +20,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 BLOCK_SUM_SCHEMA = "key bigint, block bigint, block_sum bigint"
 BLOCK_COLLECT_SCHEMA = "key bigint, block bigint, values_text string, block_sum bigint"
 EVERY_NTH_SCHEMA = "month string, category string, product string, profit_total bigint, record_count bigint"
-RUNNING_COUNT_SCHEMA = "word string, running_n bigint"
 
 
 def _sorted_batch(pdfs: Iterator[pd.DataFrame], order_col: str = "seq") -> pd.DataFrame:
