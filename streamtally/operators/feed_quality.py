@@ -141,12 +141,32 @@ def customer_activity(txn: DataFrame) -> DataFrame:
 RULES = ["watchlist", "lost_card", "velocity", "city_change"]
 
 
-def customer_risk_summary(txn: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Customer activity joined with that customer's alert count per rule (0 if none)."""
-    counts = alerts.groupBy("customer_id").agg(
-        *[F.count(F.when(F.col("rule") == r, F.lit(1))).alias(f"{r}_alerts") for r in RULES]
+def alert_counts_from_marks(marks: DataFrame) -> DataFrame:
+    """Per customer, alerts per rule counted straight from the marked transactions.
+
+    Each rule alerts at most once per marked row (velocity on the window's first
+    row), so counting the rows where it fires equals counting alert rows.
+    """
+    from streamtally.operators.fraud import CITY_CHANGES_TO_ALERT, VELOCITY_LIMIT
+
+    fires = {
+        "watchlist": F.col("_watched"),
+        "lost_card": F.col("_lost"),
+        "velocity": (F.col("txn_count") > VELOCITY_LIMIT) & (F.col("seq") == F.col("first_seq")),
+        "city_change": F.col("changes") >= CITY_CHANGES_TO_ALERT,
+    }
+    return marks.groupBy("customer_id").agg(
+        *[F.count(F.when(fires[r], F.lit(1))).alias(f"{r}_alerts") for r in RULES]
     )
-    out = customer_activity(txn).join(counts, "customer_id", "left")
+
+
+def customer_risk_summary(txn: DataFrame, alert_counts: DataFrame) -> DataFrame:
+    """Customer activity joined with that customer's alert count per rule (0 if none).
+
+    ``alert_counts`` has one row per customer with ``<rule>_alerts`` columns
+    (see ``alert_counts_from_marks``).
+    """
+    out = customer_activity(txn).join(alert_counts, "customer_id", "left")
     return out.select(
         "customer_id",
         "txn_count",

@@ -87,7 +87,9 @@ def fraud_alert_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_quality.customer_risk_summary(transactions(spark, data_dir), card_fraud_alerts(spark, data_dir))
+    txn = transactions(spark, data_dir)
+    marks = fraud.marked_transactions(txn, watch_rows(spark, data_dir), lost_rows(spark, data_dir))
+    return feed_quality.customer_risk_summary(txn, feed_quality.alert_counts_from_marks(marks))
 
 
 def watchlist_latest(spark: SparkSession, data_dir: str) -> DataFrame:
