@@ -78,11 +78,6 @@ def windowed_rule_marks(
     ).drop("_change")
 
 
-def city_change_from_marks(marks: DataFrame, changes: int = CITY_CHANGES_TO_ALERT) -> DataFrame:
-    """Rows at or after the window's second city change."""
-    return marks.where(F.col("changes") >= changes).select("customer_id", "window_start", "seq", "raw", "arrived_at")
-
-
 def velocity_alerts(
     txn: DataFrame,
     time_col: str = "arrived_at",
@@ -111,10 +106,25 @@ def velocity_alerts(
     return out.select("customer_id", "window_start", "txn_count", "first_seq", "raw")
 
 
-def city_change_alerts(txn: DataFrame, time_col: str = "arrived_at", order_cols: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """Every row from the second change of city within a customer's window."""
-    marks = windowed_rule_marks(txn, time_col, order_cols=order_cols)
-    return city_change_from_marks(marks).drop("arrived_at")
+def city_change_alerts(
+    txn: DataFrame,
+    time_col: str = "arrived_at",
+    order_cols: tuple[str, ...] = ("seq",),
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Every row from the second change of city within a customer's window.
+
+    Only the columns the rule reads (customer, city, time, order) go through
+    the window shuffle; the alerting rows are materialised and their raw lines
+    fetched with a join on ``seq``, broadcast when the alert set is proven small.
+    """
+    cols = dict.fromkeys(["seq", "customer_id", "city", time_col, *order_cols])
+    marks = windowed_rule_marks(txn.select(*cols), time_col, order_cols=order_cols)
+    hits = materialize(marks.where(F.col("changes") >= CITY_CHANGES_TO_ALERT).select("customer_id", "window_start", "seq"))
+    hits = broadcast_if_small(hits.withColumnRenamed("seq", "_hit_seq"), max_broadcast_rows)
+    lines = txn.select("seq", "raw")
+    out = lines.join(hits, lines["seq"] == hits["_hit_seq"], "inner")
+    return out.select("customer_id", "window_start", "seq", "raw")
 
 
 def alerts_with_arrival(
