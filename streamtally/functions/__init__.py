@@ -1,0 +1 @@
+"""Column expressions used inside the jobs."""

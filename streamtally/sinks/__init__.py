@@ -1,0 +1 @@
+"""Text renderings of results and their file layouts."""

@@ -1,0 +1 @@
+"""Readers for the landing tables and for unbounded inputs."""
