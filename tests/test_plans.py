@@ -38,6 +38,13 @@ def test_list_rules_broadcast_and_scans_prune(spark, tables_dir):
     assert "ReadSchema: struct<arrived_at:timestamp,value:string>" in text
 
 
-def test_fraud_window_rules_share_one_shuffle(spark, tables_dir):
+def test_fraud_job_shuffles_the_feed_once(spark, tables_dir):
     p = plan(card_fraud.card_fraud_alerts(spark, tables_dir))
-    assert p.count("hashpartitioning(customer_id") <= 1 or "ReusedExchange" in p
+    assert p.count("hashpartitioning(customer_id") == 1
+    assert p.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in p
+
+
+def test_velocity_rule_pre_aggregates(spark, tables_dir):
+    p = plan(card_fraud.velocity_alerts(spark, tables_dir))
+    assert "partial_count" in p or "BroadcastHashJoin" in p
+    assert "Window" not in p
