@@ -117,3 +117,22 @@ def current_counts(spark: SparkSession, log_dir: str, key: str, value: str = "n"
     """The latest published count per key, read back from an update log."""
     log = spark.read.parquet(log_dir)
     return log.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
+
+
+def running_token_counts(tokens: DataFrame, key: str, emit: str = "batch", order_cols: list[str] | None = None) -> DataFrame:
+    """Running counts per token of a stream, in one of two output forms.
+
+    ``emit="batch"``: the changed ``(key, n)`` rows of each micro-batch (update
+    mode, for ``start_update_log``). ``emit="record"``: one appended row per
+    token occurrence with its running count, ordered by ``order_cols`` within a
+    micro-batch (append mode, for a file sink).
+    """
+    if emit == "batch":
+        return tokens.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    if emit == "record":
+        from streamtally.streaming.keyed_state import running_count_log_stream
+
+        cols = [*(order_cols or []), key]
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tokens.select(*cols).schema.fields)
+        return running_count_log_stream(tokens.select(*cols), key, order_cols or [], f"{schema}, running_n bigint")
+    raise ValueError("emit must be 'batch' or 'record'")

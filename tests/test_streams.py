@@ -210,3 +210,22 @@ def test_offset_high_water_dedup_across_micro_batches(spark):
     drain(out, os.path.join(base, "out"), os.path.join(base, "ckpt"))
     got = sorted((r.partition, r.offset, r.length) for r in spark.read.parquet(os.path.join(base, "out")).collect())
     assert got == [(0, 0, 5), (1, 0, 5), (1, 1, 0)]
+
+
+def test_running_token_counts_both_forms(spark):
+    from streamtally.operators import text
+
+    base = scratch(spark)
+    landing = os.path.join(base, "names")
+    lines = [(0, "Nia met Nia"), (1, "met"), (2, "Nia")]
+    land(spark, lines[:2], "line_no bigint, value string", landing)
+    land(spark, lines[2:], "line_no bigint, value string", landing)
+    words = text.word_tokens(text.lines(line_stream(spark, landing, "line_no bigint, value string", 1)), ["line_no"])
+    per_record = running_counts.running_token_counts(words, "word", emit="record", order_cols=["line_no", "pos"])
+    drain(per_record, os.path.join(base, "rec"), os.path.join(base, "rec_ckpt"))
+    got = sorted((r.line_no, r.pos, r.word, r.running_n) for r in spark.read.parquet(os.path.join(base, "rec")).collect())
+    assert got == [(0, 1, "Nia", 1), (0, 2, "met", 1), (0, 3, "Nia", 2), (1, 1, "met", 2), (2, 1, "Nia", 3)]
+    totals = running_counts.running_token_counts(words, "word", emit="batch")
+    q = running_counts.start_update_log(totals, os.path.join(base, "log"), os.path.join(base, "log_ckpt"))
+    q.awaitTermination()
+    assert dict(running_counts.current_counts(spark, os.path.join(base, "log"), "word").collect()) == {"Nia": 3, "met": 2}
