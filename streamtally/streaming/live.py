@@ -1,6 +1,6 @@
 """Run the streaming fraud job from the command line.
 
-    python -m streamtally.streaming.live LISTS_DIR FEED_DIR OUT_DIR CHECKPOINT_DIR [--once]
+    python -m streamtally.streaming.live LISTS_DIR FEED_DIR OUT_DIR CHECKPOINT_DIR [--once] [--text TEXT_DIR]
 
 LISTS_DIR holds ``watchlist_feed.parquet`` and ``lost_card_feed.parquet``; both
 lists are read completely before the first transaction. FEED_DIR is the landing
@@ -8,10 +8,13 @@ folder of transaction files ``(seq, arrived_at, value)``. Alerts are appended
 to Parquet files under OUT_DIR, committed at every checkpoint; a restart with
 the same CHECKPOINT_DIR continues without loss or duplicates. ``--once``
 processes what has landed and stops; otherwise the job triggers every second.
+``--text TEXT_DIR`` also writes every alert as ``(tag,message)`` text lines
+(a second query with its own checkpoint under CHECKPOINT_DIR).
 """
 
 from __future__ import annotations
 
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -19,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import ingest
 from streamtally.sources.tables import line_stream, read_table
-from streamtally.streaming.fraud_stream import fraud_alerts_stream, start_append
+from streamtally.streaming.fraud_stream import fraud_alerts_stream, start_alert_text, start_append
 
 FEED_SCHEMA = "seq bigint, arrived_at timestamp, value string"
 
@@ -32,11 +35,31 @@ def start(spark: SparkSession, lists_dir: str, feed_dir: str, out_dir: str, chec
     return start_append(fraud_alerts_stream(feed, watch, lost), out_dir, checkpoint_dir, available_now=once)
 
 
+def start_text(spark: SparkSession, lists_dir: str, feed_dir: str, text_dir: str, checkpoint_dir: str,
+               once: bool = False) -> StreamingQuery:
+    watch = ingest.watchlist(read_table(spark, lists_dir, "watchlist_feed"))
+    lost = ingest.lost_cards(read_table(spark, lists_dir, "lost_card_feed"))
+    alerts = fraud_alerts_stream(line_stream(spark, feed_dir, FEED_SCHEMA), watch, lost)
+    return start_alert_text(alerts, text_dir, checkpoint_dir, available_now=once)
+
+
 def main(argv: list[str]) -> None:
-    once = "--once" in argv
-    lists_dir, feed_dir, out_dir, checkpoint_dir = [a for a in argv if a != "--once"]
+    args = list(argv)
+    once = "--once" in args
+    if once:
+        args.remove("--once")
+    text_dir = None
+    if "--text" in args:
+        i = args.index("--text")
+        text_dir = args[i + 1]
+        del args[i : i + 2]
+    lists_dir, feed_dir, out_dir, checkpoint_dir = args
     spark = SparkSession.builder.appName("streamtally-fraud-stream").getOrCreate()
-    start(spark, lists_dir, feed_dir, out_dir, checkpoint_dir, once).awaitTermination()
+    queries = [start(spark, lists_dir, feed_dir, out_dir, os.path.join(checkpoint_dir, "alerts"), once)]
+    if text_dir:
+        queries.append(start_text(spark, lists_dir, feed_dir, text_dir, os.path.join(checkpoint_dir, "text"), once))
+    for q in queries:
+        q.awaitTermination()
 
 
 if __name__ == "__main__":

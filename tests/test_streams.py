@@ -194,6 +194,12 @@ def test_live_fraud_job_entry(spark, tables_dir):
     q = live.start(spark, tables_dir, feed_dir, os.path.join(base, "out"), os.path.join(base, "ckpt"), once=True)
     q.awaitTermination()
     assert sum(p["numInputRows"] for p in q.recentProgress) >= 60
+    t = live.start_text(spark, tables_dir, feed_dir, os.path.join(base, "text"), os.path.join(base, "ckpt_text"), once=True)
+    t.awaitTermination()
+    alerts = spark.read.parquet(os.path.join(base, "out")).count()
+    lines = [r.value for r in spark.read.text(os.path.join(base, "text")).collect()]
+    assert len(lines) == alerts
+    assert all(v.startswith("(__ALARM__,") or v.startswith("(____ALARM___,") for v in lines)
 
 
 def test_offset_high_water_dedup_across_micro_batches(spark):
