@@ -37,10 +37,12 @@ def distinct_transactions(txn: DataFrame) -> DataFrame:
 def transaction_id_conflicts(txn: DataFrame) -> DataFrame:
     """Transaction ids carried by at least two different raw lines.
 
-    First collapse to distinct ``(txn_id, raw)`` pairs, then count versions per
-    id: two small aggregations instead of a distinct count over the whole feed.
+    First collapse deliveries to distinct raw lines (the id is part of the line,
+    so it is re-read after that shuffle), then count versions per id: two
+    map-side combined aggregations instead of a distinct count over the feed.
     """
-    versions = txn.groupBy("txn_id", "raw").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("s"))
+    lines = txn.groupBy("raw").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("s"))
+    versions = lines.select(field(split_fields("raw"), 1).alias("txn_id"), "n", "s")
     per_id = versions.groupBy("txn_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.sum("n").alias("deliveries"),
