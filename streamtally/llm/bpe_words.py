@@ -42,7 +42,7 @@ def byte_signs() -> list[str]:
 class WordEncoder:
     """Encodes and decodes texts with a vocabulary whose last token of a word carries a mark."""
 
-    def __init__(self, path: str, cached: int = 300_000):
+    def __init__(self, path: str, cached: int = 250_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, self.end = spec["model"], spec["model"]["end_of_word_suffix"]
@@ -64,9 +64,10 @@ class WordEncoder:
             if self.made[i] >= 0 or len(token.removesuffix(_WORD_END)) == 1:
                 self.automaton.add_word(token, (len(token), i))
         self.automaton.make_automaton()
-        self.signs = byte_signs()
+        self.signs = dict(enumerate(byte_signs()))
         self.fits: dict[tuple[int, int], bool] = {}
         self.cache: dict[str, tuple[str, str, int]] = {}
+        self.older: dict[str, tuple[str, str, int]] = {}  # the cache before it was last full
         self.cached = cached
 
     def compatible(self, left: int, right: int) -> bool:
@@ -89,27 +90,24 @@ class WordEncoder:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, given as the signs of its bytes."""
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 2)
+        last, sizes, known = [-1] * (len(word) + 1), [0] * (len(word) + 1), self.fits
         for end, (size, token) in self.automaton.iter(word + _WORD_END):
-            end += 1
-            if last[end] is not None:
+            if last[end] >= 0:
                 continue
-            if size < end:
+            if size <= end:
                 before = last[end - size]
-                if before is None:
+                if before < 0:
                     continue
-                pair = before[1], token
-                fits = self.fits.get(pair)
+                fits = known.get((before, token))
                 if fits is None:
-                    fits = self.fits[pair] = self.compatible(*pair)
+                    fits = known[before, token] = self.compatible(before, token)
                 if not fits:
                     continue
-            last[end] = size, token
-        ids, at = [], len(word) + 1
-        while at > 0:
-            size, token = last[at]
-            ids.append(token)
-            at -= size
+            last[end], sizes[end] = token, size
+        ids, at = [], len(word)
+        while at >= 0:
+            ids.append(last[at])
+            at -= sizes[at]
         return ids[::-1]
 
     def _chunk(self, chunk: str) -> list[int]:
@@ -117,21 +115,26 @@ class WordEncoder:
             parts = self.special_split.split(chunk)
             if len(parts) > 1:
                 return [i for p in parts if p for i in ([self.special[p]] if p in self.special else self._chunk(p))]
-        chunk = unicodedata.normalize("NFC", chunk)
+        if not chunk.isascii():
+            chunk = unicodedata.normalize("NFC", chunk)
         chunk = "".join(map(str.lower, chunk)) if "Σ" in chunk else chunk.lower()  # each letter by itself
-        return [i for w in _SPLIT.findall(chunk) for i in self.encode_word("".join(self.signs[b] for b in w.encode()))]
+        return [i for w in _SPLIT.findall(chunk) for i in self.encode_word(w.encode().decode("latin-1").translate(self.signs))]
 
     def chunks(self, text: str) -> Iterator[tuple[str, str, int]]:
         """For each run without white space: its ids and its decoded text, joined by spaces, and the number of ids."""
-        cache = self.cache
+        cache, older = self.cache, self.older
         for chunk in _CHUNK.findall(text) if _ODD_SPACE.search(text) else text.split():
             found = cache.get(chunk)
             if found is None:
+                found = older.get(chunk)
+                if found is None:
+                    ids = self._chunk(chunk)
+                    found = " ".join(map(str, ids)), self.decode(ids), len(ids)
                 if len(cache) >= self.cached:
-                    cache.clear()
-                    self.fits.clear()
-                ids = self._chunk(chunk)
-                found = cache[chunk] = " ".join(map(str, ids)), self.decode(ids), len(ids)
+                    self.older = older = cache
+                    self.cache = cache = {}
+                    self.fits = self.fits if len(self.fits) < 1_000_000 else {}
+                cache[chunk] = found
             if found[2]:
                 yield found
 
