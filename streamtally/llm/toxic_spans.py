@@ -10,7 +10,6 @@ labelled documents, and words with a marginal of one half or more are reported a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +24,7 @@ SLOTS = 1 << 20
 PREFIXES = (3, 4, 5, 6, 7, 8)  # bytes
 FIT_DOCUMENTS, FIT_CHARS = 6_000, 30_000_000  # bounds of the labelled sample that the field is fitted on
 WINDOW = 12
+_TAGS = pa.struct({"score": pa.float64(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
 
 
 def word_features(words: Words, first: np.ndarray) -> np.ndarray:
@@ -195,41 +195,40 @@ def _fit_rows(docs: DataFrame, labels: DataFrame, most: int, most_chars: int) ->
     return texts.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) / 1e6 < most_chars / max(1, chars)).select("text", "toxic").toArrow(), rate[1] / rate[0]
 
 
-def _tag(field):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = field.value
-        for batch in slices(batches, "text", 16 << 20):
+def _tagger(field):
+    def tag(texts: pa.Array) -> pa.Array:
+        model, parts = field.value, []
+        for batch in slices([pa.record_batch({"text": texts})], "text", 16 << 20):
             words, features, at = distinct_words(batch["text"])
             p = marginals(model.emissions(features)[at], words.first, model.step)
             flagged = np.flatnonzero(p >= 0.5)
             place = find_words(batch["text"]) if len(flagged) else words  # lower-casing may change lengths
             code_points = np.concatenate([[0], np.cumsum((place.data & 0xC0) != 0x80)])
-            row = words.row[flagged]
-            zero = code_points[place.offsets[row]]
+            zero = code_points[place.offsets[words.row[flagged]]]
             bounds = pa.array(np.searchsorted(flagged, words.first).astype(np.int32))
             spans = pa.StructArray.from_arrays(
                 [pa.array(code_points[side[flagged]] - zero) for side in (place.start, place.end)], ["start", "end"])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(model.score(p, words.first)), pa.ListArray.from_arrays(bounds, spans)],
-                ["doc_id", "score", "spans"])
-    return run
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(model.score(p, words.first)), pa.ListArray.from_arrays(bounds, spans)], ["score", "spans"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], _TAGS)
+    return F.arrow_udf(tag, "score double, spans array<struct<start:long,end:long>>")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS, fit_chars: int = FIT_CHARS) -> DataFrame:
-    """Rows (doc_id, score, spans) for every row of docs (doc_id, text), learned from labels (doc_id, toxic 0 or 1).
+    """docs (doc_id, text and any others) with a column toxicity (score, spans), learned from labels (doc_id, toxic 0 or 1).
 
     score is the probability that a document is toxic; spans lists the toxic words as
     start and end in code points. Null and blank texts have no spans and a low score;
     repeated rows are scored each. Labels that are null or lack a document are passed over,
     a document with several labels counts as toxic if one says so. Without labels nothing is
-    found. The field is fitted on about fit_documents documents with about fit_chars
+    found. A column named toxicity is replaced. The field is fitted on about fit_documents documents with about fit_chars
     characters, a third of them toxic if there are so many; every document is scored.
     """
     rows, surplus = _fit_rows(docs, labels, fit_documents, fit_chars)
     field = fit_field(rows["text"].cast(pa.large_string()).combine_chunks(), rows["toxic"].to_numpy())
     field.calibration[0] -= np.log(surplus)
     model = docs.sparkSession.sparkContext.broadcast(field)
-    return docs.select("doc_id", "text").mapInArrow(_tag(model), "doc_id long, score double, spans array<struct<start:long,end:long>>")
+    return docs.withColumn("toxicity", _tagger(model)(F.coalesce("text", F.lit(""))))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -240,5 +239,7 @@ def held_out(doc_id: Column) -> Column:
 def documents_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels that are not held out."""
     docs, labels = (spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("documents", "labels"))
-    return score_toxicity(docs, labels.where(~held_out(F.col("doc_id")))).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+    scored = score_toxicity(docs.select("doc_id", "text"), labels.where(~held_out(F.col("doc_id")))).select("doc_id", "toxicity")
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity.score").alias("score"),
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"), F.col("toxicity.spans").alias("spans"))
