@@ -185,7 +185,8 @@ def near_duplicates(
     nodes = rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
     size = found.groupBy("root").agg(F.count("*").alias("size"))
     members = stored(found.join(nodes, "node").join(size, "root").withColumnRenamed("root", "component"), "members")
-    sets = docs.join(members, docs.doc_id.eqNullSafe(members.doc_id)).select(
+    # members grow with the corpus, so they are never broadcast, however few they are
+    sets = docs.join(members.hint("merge"), docs.doc_id.eqNullSafe(members.doc_id)).select(
         "component", "size", "node", "copies", "text").mapInArrow(
         _sets(n), "component long, size long, node long, copies long, shingles binary")
     groups = max(1, members.count() // block_rows)
