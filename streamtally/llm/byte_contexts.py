@@ -283,7 +283,7 @@ def score_texts(
             _score(share(tree), share((known, seen)), total, distinct),
             "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, base double, score double, n_bytes long, rare array<long>,"
             " line array<long>, spelled array<double>"), "scored")
-    end = int(seen[known == _END_HASH].sum())
+    end = words.where(F.col("word") == int(_END_HASH)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     smooth = F.lit(total + 0.1 * (distinct + 1))
     rare = (
         scored.select("row", F.explode("rare").alias("word")).join(words.where(F.col("n") < cut), "word", "left")

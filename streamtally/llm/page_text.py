@@ -33,7 +33,7 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S | re.I)
 _TEMPLATE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "head"}
 _ARTICLE_TAGS = {"article", "main"}
-_INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+_INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = {"p", "li", "td", "th", "tr", "dt", "dd"}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -66,6 +66,8 @@ def page_lines(source: str) -> list[tuple[str, str, str]]:
             continue
         if tag not in _INLINE:
             close_line()
+        elif tag == "br":
+            held.append(" ")
         if tag in _EMPTY or tag in _INLINE and not (m[4] and "=" in m[4]):
             continue
         if m[2]:

@@ -35,7 +35,7 @@ RULES: dict[str, tuple[str, float, float]] = {
     "symbols": ("n_symbols / word_chars", 0.01, 0.05),
     "repeated_lines": ("n_dup_lines / n_words", 0.002, 0.02),
     "repeated_words": ("n_repeat_words / n_words", 0.1, 0.3),
-    "capitals": ("n_upper / n_letters", 0.1, 0.4),
+    "capitals": ("try_divide(n_upper, n_letters)", 0.1, 0.4),
     "few_letters": ("1 - n_letters / word_chars", 0.08, 0.2),
     "word_length": ("abs(word_chars / n_words - 5.5)", 2.0, 4.5),
     "vocabulary": ("1 - n_distinct_words / sqrt(n_words * 200)", 0.6, 0.8),
@@ -94,7 +94,7 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def votes(rules: dict[str, tuple[str, float, float]] = RULES) -> Column:
     """The rules' votes as text, one of + (good), - (bad) and . (abstains) per rule."""
     def vote(value: str, good: float, bad: float) -> Column:
-        x = F.try_divide(F.expr(value), F.lit(1.0)) if "/" not in value else F.expr(value)
+        x = F.expr(value)
         return F.when(x <= good, "+").when(x >= bad, "-").otherwise(".")
     return F.concat(*(vote(*rule) for rule in rules.values()))
 
