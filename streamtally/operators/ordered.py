@@ -122,7 +122,12 @@ def keyed_running(
     carry = totals.select(*keys, b, *carry_cols)
 
     local = d.select("*", *[v.alias(k) for k, v in locals_.items()])
-    out = local.join(carry, on=[*keys, b], how="inner")
+    # null keys are a group like any other
+    carry = carry.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)], F.col(b).alias("_k_b"), *[f"_c_{name}" for name in aggs])
+    same = F.col(b) == F.col("_k_b")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_k_{i}"))
+    out = local.join(carry, same, "inner")
     results = []
     for name, (kind, _) in aggs.items():
         lv, cv = F.col(f"_l_{name}"), F.col(f"_c_{name}")

@@ -99,16 +99,6 @@ def top_k(counts: DataFrame, k: int = 20, key: str = "word", n: str = "n") -> Da
     return top.select(rank.cast("int").alias("rank"), key, n)
 
 
-def heavy_hitters(counts: DataFrame, phi: float = 0.001, key: str = "word", n: str = "n") -> DataFrame:
-    """Keys whose count is at least ``phi`` of the total, with their counts.
-
-    Counting is an exact distributed aggregation; the threshold needs only the
-    total, a single number read back to the driver. Exact counts satisfy any approximation bound.
-    """
-    total = counts.agg(F.sum(n)).first()[0] or 0
-    return counts.where(F.col(n) >= F.lit(phi * total)).select(key, F.col(n).alias("est_n"))
-
-
 def hourly_word_count(records: DataFrame) -> DataFrame:
     """Word counts per UTC hour of broker time, with the ``yyyy-MM-dd--HH`` bucket label."""
     words = records.select(hour_bucket_label("ts").alias("bucket"), F.explode(word_array("value")).alias("word"))

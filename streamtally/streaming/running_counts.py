@@ -26,39 +26,13 @@ def prefixed_lines_stream(lines: DataFrame, prefix: str = "N") -> DataFrame:
     return d.where(F.col("line").startswith(prefix))
 
 
-def distinct_records_stream(topic: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
-    """Topic records once per ``(partition, offset)``, by broker time.
-
-    Copies of a record are identical, broker time included, so the watermark
-    on it bounds the state: a key is forgotten once broker time has moved
-    ``redelivery_window`` past it. A partition lagging further behind the
-    others would have its records dropped as late; ``distinct_by_offset``
-    avoids that assumption.
-    """
-    return topic.withWatermark("ts", redelivery_window).dropDuplicatesWithinWatermark(["partition", "offset"])
-
-
-def _offset_high_water(key: tuple, pdfs, state):
-    import pandas as pd
-
-    batch = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("offset").sort_values("offset")
-    if state.exists:
-        batch = batch[batch["offset"] > state.get[0]]
-    if len(batch):
-        state.update((int(batch["offset"].iloc[-1]),))
-    yield batch
+def distinct_records_stream(topic: DataFrame) -> DataFrame:
+    """Topic records once per ``(partition, offset)``, in whatever order they are first delivered.
 
-
-def distinct_by_offset(topic: DataFrame) -> DataFrame:
-    """Topic records once per ``(partition, offset)`` with one offset per partition in state.
-
-    A partition's log is read in offset order and a redelivery replays offsets
-    already passed, so a record is new exactly when its offset exceeds the
-    partition's largest offset seen so far. State is one number per partition.
+    Every key seen stays in the state, which spreads over all tasks; keep it in
+    RocksDB. It can only be bounded where a limit on redelivery is known.
     """
-    return topic.groupBy("partition").applyInPandasWithState(
-        _offset_high_water, topic.schema, "max_offset long", "append", "NoTimeout"
-    )
+    return topic.dropDuplicates(["partition", "offset"])
 
 
 def word_counts_stream(text: DataFrame, col: str) -> DataFrame:

@@ -46,3 +46,11 @@ def test_keyed_running_matches_direct_scan(spark):
             expected[seq] = (n, s, m, lo)
     assert got == expected
     assert got_prev == expected_prev
+
+
+def test_null_keys_are_a_group(spark):
+    from streamtally.operators.ordered import keyed_running
+
+    rows = spark.createDataFrame([(1, None), (2, "a"), (3, None), (9, None)], "seq long, k string")
+    got = keyed_running(rows, ["k"], ["seq"], {"n": ("count", None)}, n_buckets=3).collect()
+    assert sorted((r.seq, r.n) for r in got) == [(1, 1), (2, 1), (3, 2), (9, 3)]

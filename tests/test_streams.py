@@ -185,6 +185,21 @@ def test_event_time_velocity_drops_only_late_rows(spark):
         assert 11 <= got["c2"][0] <= 12 and got["c2"][1] == 12
 
 
+def test_malformed_lines_do_not_move_the_event_time_watermark(spark):
+    base = scratch(spark)
+    landing = os.path.join(base, "feed")
+    t = dt.datetime(2026, 3, 2, 1, 0, 0)
+    good = [f"T{i},{t:%Y-%m-%d %H:%M:%S},A,c1,acct,1,5" for i in range(12)]
+    broken = f"T99,{t + dt.timedelta(hours=4):%Y-%m-%d %H:%M:%S}"  # made up: two fields only, dated ahead
+    land(spark, [(i, T0, v) for i, v in enumerate([*good[:6], broken])], FEED, landing)
+    land(spark, [(10 + i, T0, v) for i, v in enumerate(good[6:])], FEED, landing)
+    for i in (1, 2):
+        land(spark, [(100 + i, T0 + dt.timedelta(days=i), None)], FEED, landing)
+    drain(fraud_stream.velocity_event_time_stream(line_stream(spark, landing, FEED, 1)),
+          os.path.join(base, "out"), os.path.join(base, "ckpt"))
+    assert [(r.customer_id, r.txn_count) for r in spark.read.parquet(os.path.join(base, "out")).collect()] == [("c1", 12)]
+
+
 def test_live_fraud_job_entry(spark, tables_dir):
     from streamtally.streaming import live
 
@@ -202,20 +217,20 @@ def test_live_fraud_job_entry(spark, tables_dir):
     assert all(v.startswith("(__ALARM__,") or v.startswith("(____ALARM___,") for v in lines)
 
 
-def test_offset_high_water_dedup_across_micro_batches(spark):
+def test_topic_records_count_once_in_any_order(spark):
     base = scratch(spark)
     topic_schema = "partition int, offset bigint, ts timestamp, key string, value string"
     recs = [(p, o, T0 + dt.timedelta(minutes=o), None, v) for p, o, v in
-            [(0, 0, "a b a"), (0, 1, None), (1, 0, "b  c "), (1, 1, "")]]
+            [(0, 0, "a b a"), (0, 5, "late"), (1, 0, "b  c "), (1, 1, ""), (0, 3, "x")]]
     landing = os.path.join(base, "topic")
-    # The second file redelivers (0, 0) and (0, 1), as after a consumer restart.
+    # The second file redelivers (0, 0) and (0, 5), as after a consumer restart, and brings (0, 3) for the first time.
     land(spark, recs[:2] + recs[:1], topic_schema, landing)
     land(spark, recs[2:] + recs[2:3] + recs[:2], topic_schema, landing)
     topic = line_stream(spark, landing, topic_schema, 1)
-    out = running_counts.message_lengths_stream(running_counts.distinct_by_offset(topic))
+    out = running_counts.message_lengths_stream(running_counts.distinct_records_stream(topic))
     drain(out, os.path.join(base, "out"), os.path.join(base, "ckpt"))
     got = sorted((r.partition, r.offset, r.length) for r in spark.read.parquet(os.path.join(base, "out")).collect())
-    assert got == [(0, 0, 5), (1, 0, 5), (1, 1, 0)]
+    assert got == [(0, 0, 5), (0, 3, 1), (0, 5, 4), (1, 0, 5), (1, 1, 0)]
 
 
 def test_running_token_counts_both_forms(spark):
