@@ -31,7 +31,7 @@ def word_features(words: Words, first: np.ndarray) -> np.ndarray:
     """Slots of the whole word and its beginnings, one row per word; slot 0 where a beginning is the word."""
     start, end = words.start[first], words.end[first]
     order = np.argsort(start)
-    out = np.zeros((len(first), len(PREFIXES) + 1), np.int64)
+    out = np.zeros((len(first), len(PREFIXES) + 1), np.int32)
     for k, size in enumerate((1 << 40, *PREFIXES)):
         cut = np.minimum(end, start + size)[order]
         slot = (hash_spans(words.data, start[order], cut) + np.uint64(0 if k == 0 else 1)) % np.uint64(SLOTS - 1) + np.uint64(1)
@@ -198,7 +198,7 @@ def _fit_rows(docs: DataFrame, labels: DataFrame, most: int, most_chars: int) ->
 def _tagger(field):
     def tag(texts: pa.Array) -> pa.Array:
         model, parts = field.value, []
-        for batch in slices([pa.record_batch({"text": texts})], "text", 16 << 20):
+        for batch in slices([pa.record_batch({"text": texts})], "text"):
             words, features, at = distinct_words(batch["text"])
             p = marginals(model.emissions(features)[at], words.first, model.step)
             flagged = np.flatnonzero(p >= 0.5)
