@@ -42,7 +42,7 @@ def byte_signs() -> list[str]:
 class WordEncoder:
     """Encodes and decodes texts with a vocabulary whose last token of a word carries a mark."""
 
-    def __init__(self, path: str, cached: int = 250_000):
+    def __init__(self, path: str, cached: int = 100_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, self.end = spec["model"], spec["model"]["end_of_word_suffix"]
