@@ -189,3 +189,21 @@ def daily_alert_counts(alerts_with_arrival: DataFrame) -> DataFrame:
         .groupBy("day", "rule")
         .agg(F.count(F.lit(1)).alias("alerts"))
     )
+
+
+def unusual_amounts(txn: DataFrame, factor: int = 10, history: int = 10, bounds=None) -> DataFrame:
+    """Transactions above ``factor`` times the mean of the customer's earlier amounts, given ``history`` of them.
+
+    The comparison is made on exact sums. A busy customer's rows are spread over many tasks.
+    """
+    rows = txn.where(F.col("amount").isNotNull()).select("customer_id", "seq", "raw", "amount")
+    run = keyed_running(
+        rows, ["customer_id"], ["seq"],
+        {"prior_count": ("count", None), "prior_sum": ("sum", F.col("amount").cast("decimal(19,0)"))},
+        include_current=False, bounds=bounds,
+    )
+    over = F.col("amount").cast("decimal(19,0)") * F.col("prior_count") > F.col("prior_sum") * factor
+    mean = F.col("prior_sum").cast("double") / F.col("prior_count")
+    return run.where((F.col("prior_count") >= history) & over).select(
+        "customer_id", "seq", "raw", "amount", "prior_count", mean.alias("prior_mean")
+    )

@@ -23,7 +23,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.lookups import BROADCAST_MAX_ROWS, broadcast_if_small, flag_listed, semi_join
+from streamtally.operators.lookups import BROADCAST_MAX_BYTES, broadcast_if_small, flag_listed, semi_join
 from streamtally.session import materialize
 
 WINDOW_SECONDS = 10
@@ -41,14 +41,14 @@ def window_start(ts: Column | str, seconds: int = WINDOW_SECONDS) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(size)))
 
 
-def watchlist_alerts(txn: DataFrame, watch: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def watchlist_alerts(txn: DataFrame, watch: DataFrame, max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Transactions whose ``customer_id`` is on the watchlist, exact text match."""
-    return semi_join(txn, watch, "customer_id", max_broadcast_rows)
+    return semi_join(txn, watch, "customer_id", max_broadcast_bytes)
 
 
-def lost_card_alerts(txn: DataFrame, lost: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lost_card_alerts(txn: DataFrame, lost: DataFrame, max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Transactions whose ``card_id`` is on the lost-card list, exact text match."""
-    return semi_join(txn, lost, "card_id", max_broadcast_rows)
+    return semi_join(txn, lost, "card_id", max_broadcast_bytes)
 
 
 def windowed_rule_marks(
@@ -83,7 +83,7 @@ def velocity_alerts(
     time_col: str = "arrived_at",
     limit: int = VELOCITY_LIMIT,
     seconds: int = WINDOW_SECONDS,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """More than ``limit`` transactions per customer in a 10-second window of ``time_col``.
 
@@ -100,7 +100,7 @@ def velocity_alerts(
         .where(F.col("txn_count") > limit)
     )
     windows = materialize(windows)
-    firsts = broadcast_if_small(windows, max_broadcast_rows)
+    firsts = broadcast_if_small(windows, max_broadcast_bytes)
     lines = txn.select(F.col("seq").alias("_seq"), "raw")
     out = lines.join(firsts, lines["_seq"] == firsts["first_seq"], "inner")
     return out.select("customer_id", "window_start", "txn_count", "first_seq", "raw")
@@ -110,7 +110,7 @@ def city_change_alerts(
     txn: DataFrame,
     time_col: str = "arrived_at",
     order_cols: tuple[str, ...] = ("seq",),
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Every row from the second change of city within a customer's window.
 
@@ -121,14 +121,14 @@ def city_change_alerts(
     cols = dict.fromkeys(["seq", "customer_id", "city", time_col, *order_cols])
     marks = windowed_rule_marks(txn.select(*cols), time_col, order_cols=order_cols)
     hits = materialize(marks.where(F.col("changes") >= CITY_CHANGES_TO_ALERT).select("customer_id", "window_start", "seq"))
-    hits = broadcast_if_small(hits.withColumnRenamed("seq", "_hit_seq"), max_broadcast_rows)
+    hits = broadcast_if_small(hits.withColumnRenamed("seq", "_hit_seq"), max_broadcast_bytes)
     lines = txn.select("seq", "raw")
     out = lines.join(hits, lines["seq"] == hits["_hit_seq"], "inner")
     return out.select("customer_id", "window_start", "seq", "raw")
 
 
 def alerts_with_arrival(
-    txn: DataFrame, watch: DataFrame, lost: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    txn: DataFrame, watch: DataFrame, lost: DataFrame, max_broadcast_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:
     """The merged alert feed plus ``arrived_at`` of the transaction each alert names.
 
@@ -136,14 +136,14 @@ def alerts_with_arrival(
     window counts, then flagged against both lists with broadcast existence
     joins, and each marked row yields zero to four alert rows.
     """
-    return rule_alerts(marked_transactions(txn, watch, lost, max_broadcast_rows))
+    return rule_alerts(marked_transactions(txn, watch, lost, max_broadcast_bytes))
 
 
 def marked_transactions(
     txn: DataFrame,
     watch: DataFrame,
     lost: DataFrame,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Transactions with their window marks and the ``_watched`` / ``_lost`` list flags.
@@ -152,8 +152,8 @@ def marked_transactions(
     """
     base = txn.select("seq", "arrived_at", "customer_id", "card_id", "city", "raw", *extra)
     marks = windowed_rule_marks(base)
-    marks = flag_listed(marks, watch, "customer_id", "_watched", max_broadcast_rows)
-    return flag_listed(marks, lost, "card_id", "_lost", max_broadcast_rows)
+    marks = flag_listed(marks, watch, "customer_id", "_watched", max_broadcast_bytes)
+    return flag_listed(marks, lost, "card_id", "_lost", max_broadcast_bytes)
 
 
 def rule_alerts(marks: DataFrame, limit: int = VELOCITY_LIMIT, changes: int = CITY_CHANGES_TO_ALERT) -> DataFrame:

@@ -5,32 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is copied to every task only when it has at most this many rows.
+# A lookup side is copied to every task only when its rows take at most about this many bytes.
 # Beyond it the join falls back to a shuffle join (with adaptive skew handling),
 # so a list that grows with the data can never exhaust executor memory.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` if ``df`` is proven to hold at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` if the rows of ``df`` are measured to take at most ``max_bytes``.
 
-    The bound is checked with a count of the (already parsed) lookup side; a
-    larger side is returned unchanged and Spark shuffles both sides instead.
+    Text counts with its length and every column with 16 bytes more; each task
+    sums its own rows. A larger side is returned unchanged and Spark shuffles
+    both sides instead.
     """
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = F.lit(16 * len(df.columns)).cast("long")
+    for name, kind in df.dtypes:
+        if kind == "string":
+            width = width + F.coalesce(F.octet_length(name), F.lit(0))
+    size = df.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
-def semi_join(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def semi_join(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Rows whose ``key`` equals some ``lookup`` key; each row appears at most once.
 
     A key listed several times still yields one row. Works for a streaming
     ``rows`` against a static lookup as well.
     """
     keys = lookup.select(F.col(key).alias("_lookup_key")).where(F.col("_lookup_key").isNotNull())
-    keys = broadcast_if_small(keys, max_broadcast_rows)
+    keys = broadcast_if_small(keys, max_broadcast_bytes)
     return rows.join(keys, rows[key] == keys["_lookup_key"], "left_semi")
 
 
@@ -39,7 +44,7 @@ def flag_listed(
     lookup: DataFrame,
     key: str,
     name: str,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
     keys_are_distinct: bool = False,
 ) -> DataFrame:
     """Add boolean ``name``: whether the row's ``key`` appears in ``lookup``.
@@ -54,7 +59,7 @@ def flag_listed(
     keys = lookup.select(F.col(key).alias(lk)).where(F.col(lk).isNotNull())
     if not keys_are_distinct:
         keys = keys.distinct()
-    keys = broadcast_if_small(keys, max_broadcast_rows)
+    keys = broadcast_if_small(keys, max_broadcast_bytes)
     joined = rows.join(keys, rows[key] == keys[lk], "left")
     return joined.withColumn(name, F.col(lk).isNotNull()).drop(lk)
 
@@ -94,13 +99,13 @@ def as_of_join(
     lookup: DataFrame,
     key: str,
     row_time: str = "arrived_at",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Rows whose key was already listed when the row arrived, with ``listed_at``.
 
     A key was listed at time t exactly when its earliest listing is at or before
     t, so the as-of check reduces to an equi-join against one row per key.
     """
-    since = broadcast_if_small(listed_since(lookup, key, row_time).withColumnRenamed(key, "_lookup_key"), max_broadcast_rows)
+    since = broadcast_if_small(listed_since(lookup, key, row_time).withColumnRenamed(key, "_lookup_key"), max_broadcast_bytes)
     joined = rows.join(since, (rows[key] == since["_lookup_key"]) & (since["listed_at"] <= rows[row_time]), "inner")
     return joined.drop("_lookup_key")

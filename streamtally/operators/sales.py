@@ -20,21 +20,19 @@ def every_nth_totals(
     so the running totals use the skew-safe scan instead of one task per month.
     """
     run = keyed_running(
-        records.select("seq", "month", "category", "product", F.col("profit").cast("long").alias("profit")),
+        records.select("seq", "month", F.col("profit").cast("long").alias("profit")),
         ["month"],
         ["seq"],
         {"record_count": ("count", None), "profit_total": ("sum", F.col("profit"))},
         n_buckets=n_buckets,
         bounds=bounds,
     )
-    firsts = run.where(F.col("record_count") == 1).select(
-        "month", F.col("category").alias("first_category"), F.col("product").alias("first_product")
-    )
+    firsts = records.groupBy("month").agg(F.min(F.struct("seq", "category", "product")).alias("first"))
     hits = run.where(F.col("record_count") % every == 0).select("month", "profit_total", "record_count")
     return hits.join(firsts, "month", "inner").select(
         "month",
-        F.col("first_category").alias("category"),
-        F.col("first_product").alias("product"),
+        "first.category",
+        "first.product",
         "profit_total",
         "record_count",
     )
@@ -46,3 +44,17 @@ def monthly_average(records: DataFrame) -> DataFrame:
         F.sum(F.col("profit").cast("long")).alias("profit_total"), F.count(F.lit(1)).alias("record_count")
     )
     return g.withColumn("avg_profit", F.col("profit_total").cast("double") / F.col("record_count").cast("double"))
+
+
+def category_totals_by_month(records: DataFrame) -> DataFrame:
+    """Per calendar month and category: profit, records and the profit of the same month a year earlier.
+
+    ``records`` has ``day`` (rows without one are left out), ``category`` and ``profit``.
+    """
+    totals = records.where(F.col("day").isNotNull()).groupBy(F.trunc("day", "month").alias("month"), "category").agg(
+        F.sum(F.col("profit").cast("long")).alias("profit_total"), F.count(F.lit(1)).alias("record_count")
+    )
+    earlier = totals.select(
+        F.add_months("month", 12).alias("month"), "category", F.col("profit_total").alias("profit_year_ago")
+    )
+    return totals.join(earlier, ["month", "category"], "left")

@@ -161,3 +161,9 @@ def velocity_window_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerted transactions per combination of rules that fired on them."""
     return fraud.rule_overlap(fraud_alerts_per_transaction(spark, data_dir))
+
+
+def unusual_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions far above the customer's own earlier spending."""
+    bounds = order_bounds(read_table(spark, data_dir, "txn_feed").select("seq"), "seq")
+    return feed_quality.unusual_amounts(transactions(spark, data_dir), bounds=bounds)

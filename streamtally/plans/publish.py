@@ -81,15 +81,15 @@ def publish_word_count_hourly_buckets(spark: SparkSession, tables_dir: str, out_
     path = os.path.join(out_dir, "word_count_hourly_buckets")
     counts = word_counts.word_count_hourly_buckets(spark, tables_dir)
     lines = counts.select(F.concat(F.col("word"), F.lit(": "), F.col("n").cast("string")).alias("value"), "bucket")
-    files.write_lines(lines, path, partition_by="bucket")
+    files.write_hour_folders(lines, path, "bucket", "text")
     return [path]
 
 
 def publish_hourly_volume(spark: SparkSession, tables_dir: str, out_dir: str) -> list[str]:
-    """Hourly volume per city, one ``bucket=yyyy-MM-dd--HH`` folder per arrival hour."""
+    """Hourly volume per city, one ``yyyy-MM-dd--HH`` folder per arrival hour."""
     path = os.path.join(out_dir, "hourly_transaction_volume")
     vol = card_fraud.hourly_transaction_volume(spark, tables_dir)
-    vol.withColumn("bucket", hour_bucket_label("hour")).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    files.write_hour_folders(vol.withColumn("bucket", hour_bucket_label("hour")), path, "bucket")
     return [path]
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from streamtally.functions.text import field, split_fields
 from streamtally.operators import blocks, ingest, routing, sales
 from streamtally.operators.ordered import order_bounds
 from streamtally.sources.tables import read_table
@@ -48,3 +50,11 @@ def monthly_profit_every_fifth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_profit_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_average(ingest_profit_records(spark, data_dir))
+
+
+def category_profit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per calendar month and category beside the same month a year earlier."""
+    parsed = ingest.parse_profit_records(read_table(spark, data_dir, "profit_lines")).where(F.col("reason").isNull())
+    date = field(split_fields("line"), 1)
+    day = F.when(date.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_timestamp(date, F.lit("dd-MM-yyyy"))).cast("date")
+    return sales.category_totals_by_month(parsed.select(day.alias("day"), "category", "profit"))

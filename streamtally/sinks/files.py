@@ -18,6 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.functions.text import hour_bucket_label
 
 
+MAX_FILE_ROWS = 5_000_000  # a task starts a new file after so many rows
+
+
 def _as_text(c: Column) -> Column:
     """A value as text, with null printed as ``null`` (string concatenation semantics)."""
     return F.coalesce(c.cast("string"), F.lit("null"))
@@ -50,9 +53,9 @@ def tuple_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str, checkpoint_dir: str | None = None, partition_by: str | None = None):
-    """Write a one-column ``value`` frame as text files (append), batch or streaming.
+    """Write a one-column ``value`` frame as text files, batch or streaming.
 
-    Returns the started query for a stream, else None.
+    A batch replaces what an earlier run wrote to ``path``. Returns the started query for a stream, else None.
     """
     if lines.isStreaming:
         if not checkpoint_dir:
@@ -61,7 +64,7 @@ def write_lines(lines: DataFrame, path: str, checkpoint_dir: str | None = None,
         if partition_by:
             w = w.partitionBy(partition_by)
         return w.start(path)
-    w = lines.write.mode("append")
+    w = lines.write.mode("overwrite").option("maxRecordsPerFile", MAX_FILE_ROWS)
     if partition_by:
         w = w.partitionBy(partition_by)
     w.text(path)
@@ -69,13 +72,33 @@ def write_lines(lines: DataFrame, path: str, checkpoint_dir: str | None = None,
 
 
 def write_in_hour_folder(lines: DataFrame, root: str, at: dt.datetime | None = None) -> str:
-    """Write a batch result into ``root/yyyy-MM-dd--HH`` named by the (UTC) write hour."""
+    """Write a batch result into ``root/yyyy-MM-dd--HH`` named by the (UTC) write hour.
+
+    A second run within the hour replaces the first.
+    """
     at = at or dt.datetime.now(dt.timezone.utc)
     path = os.path.join(root, at.strftime("%Y-%m-%d--%H"))
-    lines.write.mode("append").text(path)
+    write_lines(lines, path)
     return path
 
 
+def write_hour_folders(df: DataFrame, path: str, hour_label: str, file_format: str = "parquet") -> None:
+    """Write one folder per hour, ``path/yyyy-MM-dd--HH``, in place of what an earlier run wrote.
+
+    Spark writes all hours in one job and names their folders ``column=value``;
+    each is then renamed, so there are as many renames as hours.
+    """
+    w = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_FILE_ROWS).partitionBy(hour_label)
+    w.format(file_format).save(path)
+    spark = df.sparkSession
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(hadoop_path(path)):
+        name = status.getPath().getName()
+        if name.startswith(f"{hour_label}=") and not fs.rename(status.getPath(), hadoop_path(path, name.split("=", 1)[1])):
+            raise OSError(f"cannot rename {name} in {path}")
+
+
 def with_hour_bucket(df: DataFrame, ts_col: str, name: str = "bucket") -> DataFrame:
     """Add the ``yyyy-MM-dd--HH`` UTC hour label of ``ts_col`` for folder partitioning."""
     return df.withColumn(name, hour_bucket_label(ts_col))
@@ -85,5 +108,6 @@ def start_text_stream(lines: DataFrame, path: str, checkpoint_dir: str, processi
                       available_now: bool = False) -> StreamingQuery:
     """A streaming text sink with files committed at every checkpoint."""
     w = lines.writeStream.format("text").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    w = w.option("maxRecordsPerFile", MAX_FILE_ROWS)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start(path)

@@ -28,8 +28,17 @@ def test_hour_folders(spark):
     assert os.path.basename(path) == "2026-03-02--14"
     assert [r.value for r in spark.read.text(path).collect()] == ["a: 1"]
     ts = spark.createDataFrame([(dt.datetime(2026, 3, 2, 1, 30, tzinfo=dt.timezone.utc), "x")], "ts timestamp, value string")
-    files.write_lines(files.with_hour_bucket(ts, "ts").select("value", "bucket"), os.path.join(base, "b"), partition_by="bucket")
-    assert os.path.isdir(os.path.join(base, "b", "bucket=2026-03-02--01"))
+    for _ in range(2):  # a second run replaces the first
+        files.write_hour_folders(files.with_hour_bucket(ts, "ts").select("value", "bucket"), os.path.join(base, "b"), "bucket", "text")
+        assert [n for n in os.listdir(os.path.join(base, "b")) if not n.startswith((".", "_"))] == ["2026-03-02--01"]
+        assert [r.value for r in spark.read.text(os.path.join(base, "b", "2026-03-02--01")).collect()] == ["x"]
+
+
+def test_writing_lines_again_replaces_them(spark):
+    path = os.path.join(new_work_dir(spark, "again"), "lines")
+    for _ in range(2):
+        files.write_lines(spark.createDataFrame([("a",), ("b",)], "value string"), path)
+    assert sorted(r.value for r in spark.read.text(path).collect()) == ["a", "b"]
 
 
 def test_text_scan_reads_crlf_lines(spark):
