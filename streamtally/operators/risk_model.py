@@ -1,23 +1,14 @@
-"""A learned fraud score per transaction, complementing the four fixed rules.
+"""A learned fraud score per transaction, from what the customer did before.
 
-The fixed rules fire on hard thresholds. The score is a logistic regression,
-trained with Spark ML (distributed gradient aggregation), that maps transaction
-features to the probability that a transaction raises at least one rule alert.
-It ranks transactions smoothly, including ones just below a threshold.
-
-Features, all computed with DataFrame expressions and windows partitioned by
-``(customer_id, 10-second window)`` so no customer is gathered in one task:
+The fixed rules fire on hard thresholds of the transaction at hand. The score is the
+probability that a transaction raises any of their alerts, judged without the values
+that the rules read: a logistic regression (Spark ML, distributed gradients) over
 
+* the customer's earlier transactions: how many, and what share of them alerted;
 * ``log_amount`` and ``amount_missing``;
-* ``window_txns``: transactions of the customer in the same arrival window;
-* ``city_changes``: city changes so far within that window;
-* ``city_blank``: the city is empty after trimming;
-* ``lag_hours``: how far the transaction time trails its arrival, clipped;
-* ``time_missing``: the transaction time did not parse;
-* ``on_watchlist`` and ``card_listed``: list membership.
+* ``lag_hours``: how far the transaction time trails its arrival, clipped, and ``time_missing``.
 
-Rows are split deterministically by a hash of ``seq`` into training (80%) and
-held-out (20%) parts; the held-out part measures the model.
+The model learns from the earlier part of the feed and is measured on the later part.
 """
 
 from __future__ import annotations
@@ -29,57 +20,56 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import normalised_city
 from streamtally.operators.fraud import alerted, marked_transactions
+from streamtally.operators.ordered import keyed_running, order_bounds
 
-FEATURES = [
-    "log_amount",
-    "amount_missing",
-    "window_txns",
-    "city_changes",
-    "city_blank",
-    "lag_hours",
-    "time_missing",
-    "on_watchlist",
-    "card_listed",
-]
-HELD_OUT_PERCENT = 20
+FEATURES = ["log_earlier", "alert_share", "log_amount", "amount_missing", "lag_hours", "time_missing"]
+HELD_OUT_SHARE = 0.2  # the last part of the range of seq
+FIT_ROWS = 1_000_000  # about so many training rows are used; every row is scored
 
 
-def labelled_features(txn: DataFrame, watch: DataFrame, lost: DataFrame) -> DataFrame:
+def labelled_features(txn: DataFrame, watch: DataFrame, lost: DataFrame, bounds=None) -> DataFrame:
     """One row per transaction: ``seq``, ``customer_id``, the features, ``label`` and ``split``.
 
-    Features and label come from the same marked rows (one shuffle of the
-    feed): a transaction's alerts are all decided on its own marked row.
+    ``bounds`` is the range of ``seq``. A customer without earlier transactions has a share of 0.
     """
-    d = marked_transactions(txn, watch, lost, extra=("txn_time", "amount"))
+    low, high = bounds or order_bounds(txn, "seq")
+    marked = marked_transactions(txn, watch, lost, extra=("txn_time", "amount"))
     lag = (F.unix_seconds("arrived_at") - F.unix_seconds("txn_time")) / 3600.0
-    held_out = F.pmod(F.xxhash64("seq"), F.lit(100)) < HELD_OUT_PERCENT
-    return d.select(
+    rows = marked.select(
         "seq",
         "customer_id",
         F.log1p(F.greatest(F.coalesce(F.col("amount").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
         F.col("amount").isNull().cast("double").alias("amount_missing"),
-        F.col("txn_count").cast("double").alias("window_txns"),
-        F.col("changes").cast("double").alias("city_changes"),
-        (normalised_city("city") == "").cast("double").alias("city_blank"),
         F.coalesce(F.least(F.greatest(lag, F.lit(-48.0)), F.lit(48.0)), F.lit(0.0)).alias("lag_hours"),
         F.col("txn_time").isNull().cast("double").alias("time_missing"),
-        F.col("_watched").cast("double").alias("on_watchlist"),
-        F.col("_lost").cast("double").alias("card_listed"),
         alerted().cast("double").alias("label"),
-        F.when(held_out, "held_out").otherwise("train").alias("split"),
+    )
+    past = keyed_running(
+        rows, ["customer_id"], ["seq"], {"earlier": ("count", None), "alerts": ("sum", F.col("label"))},
+        include_current=False, bounds=(low, high),
+    )
+    split_at = (high or 0) - HELD_OUT_SHARE * ((high or 0) - (low or 0))
+    return past.select(
+        *rows.columns,
+        F.log1p("earlier").alias("log_earlier"),
+        (F.coalesce("alerts", F.lit(0.0)) / F.greatest("earlier", F.lit(1))).alias("alert_share"),
+        F.when(F.col("seq") > split_at, "held_out").otherwise("train").alias("split"),
     )
 
 
-def fit_and_score(data: DataFrame, reg: float = 0.01, max_iter: int = 50) -> DataFrame:
-    """Train on the ``train`` split and score every row: ``seq, customer_id, score, label, split``."""
+def fit_and_score(data: DataFrame, reg: float = 0.01, max_iter: int = 50, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """Train on about ``fit_rows`` rows of the ``train`` split, chosen by a hash of ``seq``, and score every row.
+
+    Returns ``seq, customer_id, score, label, split``.
+    """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter)
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
-    return scored.select(
+    train = data.where(F.col("split") == "train")
+    share = min(1.0, fit_rows / max(1, train.count()))
+    model = Pipeline(stages=[assembler, scaler, lr]).fit(train.where(F.pmod(F.xxhash64("seq"), F.lit(1_000_000)) < share * 1e6))
+    return model.transform(data).select(
         "seq",
         "customer_id",
         vector_to_array("probability")[1].alias("score"),

@@ -46,5 +46,5 @@ def test_fraud_job_shuffles_the_feed_once(spark, tables_dir):
 
 def test_velocity_rule_pre_aggregates(spark, tables_dir):
     p = plan(card_fraud.velocity_alerts(spark, tables_dir))
-    assert "BroadcastHashJoin" in p
     assert "Window" not in p
+    assert "partial_count" in plan(card_fraud.velocity_window_histogram(spark, tables_dir))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import hour_of, normalised_city
+from streamtally.operators import ingest
+from streamtally.operators import risk_model as risk_model_operator
 from streamtally.plans import card_fraud, risk_model, word_counts
 
 
@@ -63,10 +66,28 @@ def test_risk_model_held_out_auc(spark, tables_dir):
     held = scored.where("split = 'held_out'").select(F.col("score").alias("rawPrediction"), F.col("label").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(held)
     assert held.count() > 0
-    assert auc > 0.8
+    print(f"held-out AUC {auc:.3f}")
+    assert auc > 0.6
     assert scored.count() == card_fraud.transactions(spark, tables_dir).count()
 
 
+def test_risk_features_leave_out_what_the_rules_read(spark):
+    """A list entry or a busy window changes a transaction's label, never its own features. Rows are made up."""
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    feed = "seq bigint, arrived_at timestamp, value string"
+    lines = [(i, t0 + dt.timedelta(minutes=i), f"T{i},2026-03-02 00:00:00,A,c{i},a,k{i},5") for i in range(4)]
+    txn = ingest.transactions(spark.createDataFrame(lines, feed))
+    lost = ingest.lost_cards(spark.createDataFrame([(0, t0, "k2,2026-03-01 00:00:00,Ann,BLOCKED")], feed))
+    rows = {}
+    for watched in ("c1,a", "c9,a"):
+        watch = ingest.watchlist(spark.createDataFrame([(0, t0, watched)], feed))
+        rows[watched] = risk_model_operator.labelled_features(txn, watch, lost).orderBy("seq").collect()
+    assert [r.label for r in rows["c1,a"]] == [0, 1, 1, 0]
+    assert [r.label for r in rows["c9,a"]] == [0, 0, 1, 0]
+    features = [[[r[f] for f in risk_model_operator.FEATURES] for r in found] for found in rows.values()]
+    assert features[0] == features[1]
+
+
 def test_misra_gries_bounds_when_summaries_prune(spark):
     import random
 
