@@ -133,11 +133,15 @@ class WordEncoder:
                 if len(cache) >= self.cached:
                     self.older = older = cache
                     self.cache = cache = {}
-                    self.fits = self.fits if len(self.fits) < 1_000_000 else {}
+                    self.fits = self.fits if len(self.fits) < 300_000 else {}
                 cache[chunk] = found
             if found[2]:
                 yield found
 
+    def forget(self) -> None:
+        """Drop the remembered words and pairs; a Python worker goes on to other tasks with what it holds."""
+        self.fits, self.cache, self.older = {}, {}, {}
+
     def encode(self, text: str) -> list[int]:
         """Ids of a text."""
         return [int(i) for ids, _, _ in self.chunks(text) for i in ids.split(" ")]
@@ -179,6 +183,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array([" ".join(c[1] for c in row) for row in found])],
                 ["doc_id", "ids", "decoded"])
+        encoder.forget()
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
 
@@ -197,6 +202,8 @@ def digest_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
                 [batch["doc_id"], pa.array([sum(n) for _, _, n in found], pa.int64()),
                  pa.array([digest(ids) for ids, _, _ in found]), pa.array([digest(d) for _, d, _ in found])],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        encoder.forget()
+
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
