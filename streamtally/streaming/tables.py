@@ -1,10 +1,10 @@
 """Stored tables maintained by streams: upserted lookups, merged deduplication, live as-of alerts.
 
-Plain Parquet folders cannot be updated in place, so each maintained table is a
-series of complete snapshots, ``<path>/version=N``. A micro-batch reads the
-newest snapshot, merges its rows and writes version ``batch_id + 1``; a batch
-retried after a failure rewrites the same version, so the table stays
-exactly-once. Readers take the highest version.
+Plain Parquet files cannot be updated in place, so a maintained table is split into parts
+by a hash of its key, and every micro-batch writes new copies of just the parts that its
+keys fall into: ``<path>/version=N/part=P`` with ``N = batch_id + 1``. A batch retried after
+a failure reads what it read before and rewrites the same version, so the table stays
+exactly-once. Readers take the newest copy of each part.
 """
 
 from __future__ import annotations
@@ -19,28 +19,44 @@ from streamtally.operators import ingest
 from streamtally.operators.lookups import as_of_join, latest_by_key
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+PARTS = 64  # of a maintained table; more for tables beyond some tens of gigabytes
+KEPT_COPIES = 3  # older copies of a part that stay for readers that began before it was replaced
 
 
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete snapshot of a maintained table, or None before the first."""
-    versions = _versions(spark, path)
-    return spark.read.parquet(os.path.join(path, f"version={versions[-1]}")) if versions else None
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return hadoop_path, hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _numbered(fs, folder, prefix: str) -> dict[int, object]:
+    """Paths of the subfolders named ``<prefix>=<number>``, by their number."""
+    found = [status.getPath() for status in fs.listStatus(folder)]
+    return {int(f.getName().split("=", 1)[1]): f for f in found if f.getName().startswith(f"{prefix}=")}
+
+
+def part_copies(spark: SparkSession, path: str, up_to: int | None = None) -> dict[int, int]:
+    """The newest complete version of each part of a maintained table, up to a version if one is given."""
+    hadoop_path, fs = _file_system(spark, path)
+    newest: dict[int, int] = {}
+    if fs.exists(hadoop_path(path)):
+        for version, folder in sorted(_numbered(fs, hadoop_path(path), "version").items()):
+            if (up_to is None or version <= up_to) and fs.exists(hadoop_path(folder, "_SUCCESS")):
+                newest |= dict.fromkeys(_numbered(fs, folder, "part"), version)
+    return newest
+
+
+def _read_parts(spark: SparkSession, path: str, copies: dict[int, int]) -> DataFrame | None:
+    folders = [_part_folder(path, version, part) for part, version in sorted(copies.items())]
+    return spark.read.parquet(*folders) if folders else None
 
 
-def _write_version(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(path, f"version={version}"))
+def _part_folder(path: str, version: int, part: int) -> str:
+    return os.path.join(path, f"version={version}", f"part={part}")
+
+
+def read_latest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The maintained table as it is now, or None before its first micro-batch."""
+    return _read_parts(spark, path, part_copies(spark, path))
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
@@ -82,18 +98,39 @@ def merge_distinct_transactions(current: DataFrame | None, txn: DataFrame) -> Da
 def start_table_maintenance(
     stream: DataFrame,
     merge,
+    key: str,
     path: str,
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str = "10 seconds",
+    parts: int = PARTS,
 ) -> StreamingQuery:
-    """Apply ``merge(current_or_None, micro_batch)`` to a stored table after every micro-batch."""
+    """Apply ``merge(current_or_None, micro_batch)`` to a stored table after every micro-batch.
+
+    ``key`` is a column of the stream and of the table; rows of different keys must not
+    affect each other in ``merge``. Only the parts that hold the micro-batch's keys are read
+    and written. ``parts`` must stay the same for the life of a table. Copies that this query
+    wrote are removed once ``KEPT_COPIES`` newer ones would serve a retried micro-batch.
+    """
+    written: dict[int, list[int]] = {}  # versions of each part that this query made
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = [v for v in _versions(spark, path) if v <= batch_id]
-        current = spark.read.parquet(os.path.join(path, f"version={versions[-1]}")) if versions else None
-        _write_version(merge(current, batch), path, batch_id + 1)
+        part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+        batch.persist()
+        touched = [row.part for row in batch.select(part.alias("part")).distinct().collect()]  # at most `parts` numbers
+        if touched:
+            copies = part_copies(spark, path, up_to=batch_id)
+            merged = merge(_read_parts(spark, path, {p: copies[p] for p in touched if p in copies}), batch)
+            target = os.path.join(path, f"version={batch_id + 1}")
+            merged.withColumn("part", part).repartition("part").write.partitionBy("part").mode("overwrite").parquet(target)
+        batch.unpersist()
+        hadoop_path, fs = _file_system(spark, path)
+        for p in touched:
+            mine = written.setdefault(p, [])
+            while len([v for v in mine if v <= batch_id]) > KEPT_COPIES:
+                fs.delete(hadoop_path(_part_folder(path, mine.pop(0), p)), True)
+            mine.append(batch_id + 1)
 
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)

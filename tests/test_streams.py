@@ -217,6 +217,19 @@ def test_live_fraud_job_entry(spark, tables_dir):
     assert all(v.startswith("(__ALARM__,") or v.startswith("(____ALARM___,") for v in lines)
 
 
+def test_single_run_of_the_live_job_emits_the_last_windows(spark, tables_dir):
+    from streamtally.streaming import live
+
+    base = scratch(spark)
+    feed_dir, out = os.path.join(base, "feed"), os.path.join(base, "out")
+    start = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    burst = [(i, start + dt.timedelta(milliseconds=i), f"T{i},2026-03-02 12:00:00,A,made-up,acct,0,5") for i in range(12)]
+    spark.createDataFrame(burst, FEED).write.parquet(feed_dir)
+    live.main([tables_dir, feed_dir, out, os.path.join(base, "ckpt"), "--once"])
+    alerts = spark.read.parquet(out).where("customer_id = 'made-up'").collect()
+    assert [(a.rule, a.seq, a.txn_count) for a in alerts] == [("velocity", 0, 12)]
+
+
 def test_topic_records_count_once_in_any_order(spark):
     base = scratch(spark)
     topic_schema = "partition int, offset bigint, ts timestamp, key string, value string"

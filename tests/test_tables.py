@@ -38,13 +38,42 @@ def test_lookup_upsert_is_order_independent(spark):
             spark.createDataFrame(order[i:i + 3], FEED).coalesce(1).write.mode("append").parquet(landing)
         stream = ingest.watchlist(line_stream(spark, landing, FEED, 1))
         q = tables.start_table_maintenance(
-            stream, lambda cur, b: tables.merge_latest(cur, b, "customer_id"), os.path.join(base, "table"),
-            os.path.join(base, "ckpt"))
+            stream, lambda cur, b: tables.merge_latest(cur, b, "customer_id"), "customer_id",
+            os.path.join(base, "table"), os.path.join(base, "ckpt"))
         q.awaitTermination()
         got = tables.read_latest_version(spark, os.path.join(base, "table"))
         assert diff(got.select(*expected[0].__fields__).collect(), expected) is None
 
 
+def test_update_of_one_key_leaves_other_parts_untouched(spark):
+    base = scratch(spark)
+    landing, table = os.path.join(base, "landing"), os.path.join(base, "table")
+
+    def deliver(first, values):
+        rows = [(first + i, T0 + dt.timedelta(minutes=first + i), v) for i, v in enumerate(values)]
+        spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(landing)
+
+    def maintain():
+        stream = ingest.watchlist(line_stream(spark, landing, FEED, 1))
+        tables.start_table_maintenance(
+            stream, lambda cur, b: tables.merge_latest(cur, b, "customer_id"), "customer_id", table,
+            os.path.join(base, "ckpt"), parts=8).awaitTermination()
+        return tables.part_copies(spark, table)
+
+    deliver(0, [f"c{i},a" for i in range(40)])
+    before = maintain()
+    assert set(before.values()) == {1} and len(before) == 8
+    for i in range(6):  # several in one run, so that the oldest copies of the part go
+        deliver(40 + i, [f"c7,b{i}"])
+    after = maintain()
+    changed = [p for p in after if after[p] != before[p]]
+    assert len(changed) == 1 and after[changed[0]] == 7
+    copies = [v for v in range(1, 8) if os.path.exists(os.path.join(table, f"version={v}", f"part={changed[0]}"))]
+    assert copies == [1, 4, 5, 6, 7]  # the first was written by an earlier run and stays
+    accounts = {r.customer_id: r.account for r in tables.read_latest_version(spark, table).collect()}
+    assert accounts == {f"c{i}": "b5" if i == 7 else "a" for i in range(40)}
+
+
 def test_lost_card_upsert_counts_reports(spark):
     values = ["111,2026-03-01 00:00:00,Ann,reported", "111,,Ann,BLOCKED", "222 ,2026-03-01 00:00:00,Bo,closed"]
     rows = spark.createDataFrame([(i, T0, v) for i, v in enumerate(values)], FEED)
