@@ -24,7 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates, the first in the stored order."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())  # ids may repeat or be null
+    # doc_id may repeat or be null; row numbers follow the partitions of a read, so they are written once
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     classes = ngram_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
     first = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_row"))
     return rows.join(first, "_row", "left_semi").select(docs.columns)
