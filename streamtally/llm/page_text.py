@@ -4,9 +4,9 @@ A page is cut into lines, one per block of text. Pages are ordered by host and U
 each is aligned with the one next to it whose URL shares the longer beginning, by the
 longest common subsequence of their lines, and shared lines are deleted: they come from
 the site's template. Lines inside a menu, footer, advert or the like are compared by
-their place in the markup, as templates fill such places with changing words. The markup
-then settles what a comparison cannot know: an article element's own lines stay even if
-a copy of the page repeats them, and a template line that the neighbour lacks goes.
+their place in the markup, as templates fill such places with changing words, and go even
+if the neighbour lacks them. A neighbour that is a copy of the page shows no template; the
+one on the other side is asked instead.
 """
 
 from __future__ import annotations
@@ -148,16 +148,25 @@ def _common(a: list[str], b: list[str]) -> list[int]:
     return out[::-1]
 
 
-def main_text(lines: list[tuple[str, str, str]], other: list[tuple[str, str, str]]) -> str:
-    """Text of a page without the lines it shares with another page.
+def _is_copy(lines: list[tuple[str, str, str]], shared: set[int]) -> bool:
+    """Whether a page that shares these lines repeats the content, not just the template.
 
-    A neighbour that repeats every line that the markup leaves open is a copy and shows no template.
+    It does if it has every line outside the template, or most of the text and half of the
+    lines, both of the article elements and of all that is outside the template.
     """
-    shared = common_lines([key for _, key, _ in lines], [key for _, key, _ in other])
-    article = {i for i, (role, _, _) in enumerate(lines) if role == ARTICLE}
-    unsure = {i for i, (role, _, _) in enumerate(lines) if role == OTHER}
-    kept = article or unsure - shared or unsure
-    return " ".join(text for i, (_, _, text) in enumerate(lines) if i in kept)
+    own = {i for i, (role, _, _) in enumerate(lines) if role != TEMPLATE}
+    article = {i for i in own if lines[i][0] == ARTICLE}
+    size = lambda places: sum(len(lines[i][2]) for i in places)
+    most = lambda places: 2 * size(places & shared) > size(places) and 2 * len(places & shared) >= len(places)
+    return own <= shared or most(article) and most(own)
+
+
+def main_text(lines: list[tuple[str, str, str]], *others: list[tuple[str, str, str]]) -> str:
+    """Text of a page without template lines and those it shares with the first other page that is no copy of it."""
+    keys = [key for _, key, _ in lines]
+    found = (common_lines(keys, [key for _, key, _ in other]) for other in others)
+    shared = next((x for x in found if not _is_copy(lines, x)), set())
+    return " ".join(text for i, (role, _, text) in enumerate(lines) if role != TEMPLATE and i not in shared)
 
 
 def _place(cuts: list[str], edges: dict[str, list[int]]):
@@ -176,10 +185,10 @@ def _place(cuts: list[str], edges: dict[str, list[int]]):
     return run
 
 
-def _nearest(key: str, *others: tuple | None) -> tuple | None:
-    """The page on the same host whose key shares the longer beginning; of equals, the first."""
+def _nearest(key: str, *others: tuple | None) -> list[tuple]:
+    """The pages on the same host, first the one whose key shares the longer beginning."""
     near = [o for o in others if o and o[2].split("\0")[0] == key.split("\0")[0]]
-    return max(near, key=lambda o: len(commonprefix([o[2], key])), default=None)
+    return sorted(near, key=lambda o: -len(commonprefix([o[2], key])))
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +198,7 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def settle(after: tuple | None) -> None:
         if page and not page[1]:
-            other = _nearest(page[2], before, after)
-            out.append((page[3], page[4], main_text(page[5], other[5] if other else [])))
+            out.append((page[3], page[4], main_text(page[5], *(o[5] for o in _nearest(page[2], before, after)))))
 
     def flush() -> pa.RecordBatch:
         ids, urls, texts = zip(*out) if out else ((), (), ())
@@ -214,7 +222,7 @@ def extract_pages(pages: DataFrame, pages_per_range: int = 1024) -> DataFrame:
     text is the page's main text: character references decoded, white space within a block
     turned into one space, blocks joined by one space; empty if there is none or html is
     null. Pages are paired within their host (a null url counts as an empty one); a page
-    alone on its host is judged by its markup. Repeated rows are extracted each. Ranges of the
+    alone on its host loses only what its markup calls template. Repeated rows are extracted each. Ranges of the
     URL order are cut at a sample of about 16 keys per range, so that a large host spreads.
     """
     address = F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)://([^/?#]*)([^?#]*)", 0)

@@ -42,6 +42,17 @@ def test_pages_lose_their_template(spark):
     assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_shared_lines_go_inside_articles_and_own_lines_outside_stay():
+    page = "<div>Site name</div><article><h1>{0} head</h1><p>{0} is a story of its own.</p><p>Get our letter</p></article>"
+    teaser = "<div>Site name</div><article>See also {0}</article><div>{0} is the main text, outside the article.</div>"
+    one, two, revised, tease, other = map(page_text.page_lines, (
+        page.format("One"), page.format("Two"), page.format("One").replace("head", "title"), teaser.format("A"), teaser.format("B")))
+    assert page_text.main_text(one, two) == "One head One is a story of its own."
+    assert page_text.main_text(one, revised, two) == "One head One is a story of its own."
+    assert page_text.main_text(one, revised) == "Site name One head One is a story of its own. Get our letter"
+    assert page_text.main_text(tease, other) == "See also A A is the main text, outside the article."
+
+
 def test_longest_rule_decides(spark):
     rng = random.Random(1)
     rules = {"com/": "allow", "b.com/en/": "block", "a.b.com/en/": "allow", "net/x": "block"}
