@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from streamtally.llm.words import slices
 
 TEMPLATE, ARTICLE, OTHER = "t", "a", "o"
+_WRAPPER = "w"  # template, unless an article begins within: forms and layout classes often enclose whole pages
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S | re.I)
-_TEMPLATE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "head"}
+_TEMPLATE_TAGS = {"nav", "footer", "aside", "dialog", "menu", "button", "head"}
 _ARTICLE_TAGS = {"article", "main"}
 _INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,6 +42,7 @@ _HEADER_NAME = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 _TEMPLATE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|masthead|footer|"
     r"side-?bar|related|share|social|comments?|respond|replies|subscribe|newsletter|login|signup|search|pagination|complementary|contentinfo)(?:$|[\s_-])", re.I)
+_OTHERS_NAME = re.compile(r"(?:^|\s)(?:related|comments?|respond|replies)(?:$|[\s_-])", re.I)  # articles in there are not the page's own
 _BLANK = re.compile(r"\s+")
 
 
@@ -55,6 +57,7 @@ def page_lines(source: str) -> list[tuple[str, str, str]]:
         held.clear()
         if text:
             role = open_[-1][1] if open_ else OTHER
+            role = TEMPLATE if role == _WRAPPER else role
             lines.append((role, "/".join(t for t, _ in open_) if role == TEMPLATE else text, text))
 
     at = 0
@@ -84,12 +87,16 @@ def page_lines(source: str) -> list[tuple[str, str, str]]:
         names = " ".join(filter(None, (x for n in _NAMES.findall(m[4] or "") for x in n)))
         if role != TEMPLATE:
             header = role == OTHER and (tag == "header" or _HEADER_NAME.search(names))  # in an article it holds the headline
-            if tag in _TEMPLATE_TAGS or tag not in ("html", "body", *_ARTICLE_TAGS) and (header or _TEMPLATE_NAME.search(names)):
-                if tag in _INLINE:
-                    close_line()
-                role = TEMPLATE
-            elif tag in _ARTICLE_TAGS:
-                role = ARTICLE
+            named = tag not in ("html", "body", *_ARTICLE_TAGS) and (header or _TEMPLATE_NAME.search(names))
+            if tag in _TEMPLATE_TAGS or (named or role == _WRAPPER) and _OTHERS_NAME.search(names):
+                inner = TEMPLATE
+            elif tag == "form" or named:
+                inner = _WRAPPER
+            else:
+                inner = ARTICLE if tag in _ARTICLE_TAGS else role
+            if tag in _INLINE and inner != role:
+                close_line()
+            role = inner
         if tag not in _INLINE or role != (open_[-1][1] if open_ else OTHER):
             open_.append((tag, role))
     held.append(source[at:])

@@ -53,6 +53,13 @@ def test_shared_lines_go_inside_articles_and_own_lines_outside_stay():
     assert page_text.main_text(tease, other) == "See also A A is the main text, outside the article."
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class=has-sidebar", "div class='page with-nav'"])
+def test_articles_within_wrappers_are_text(wrapper):
+    page = (f"<body><{wrapper}><nav><article>Menu</article></nav><div>Log in</div><article class=post><h1>Head</h1><p>Story</p><div class=share>Share</div></article>"
+            f"<div class=comments-area><article class=comment-body>First!</article></div></{wrapper.split()[0]}><p>After")
+    assert page_text.main_text(page_text.page_lines(page)) == "Head Story After"
+
+
 def test_longest_rule_decides(spark):
     rng = random.Random(1)
     rules = {"com/": "allow", "b.com/en/": "block", "a.b.com/en/": "allow", "net/x": "block"}
