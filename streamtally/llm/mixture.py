@@ -3,12 +3,15 @@
 Documents are counted in tokens by source, language and topic. Raking finds one factor
 for each source, language and topic so that the weighted tokens meet all three target
 shares at once; documents are then drawn with probabilities in proportion to their
-factors' product, so that the sample meets the targets in expectation. Sources may be
-many: they stay in a table, and each pass returns only the sums by language and topic.
+factors' product, so that the sample meets the targets in expectation. The size of the
+sample is a stated share of all tokens. Cells too rare for their target are kept whole,
+and what they fall short is reported. Sources may be many: they stay in a table, and each
+pass returns only the sums by language and topic.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from streamtally.llm.words import find_words, hash_spans, row_sums
 from streamtally.llm.work import stored
 
+KEPT_SHARE = 0.75  # of all tokens, in the sample
 TEMPER = 0.8  # default targets: observed shares to this power, which lifts the rare
 CONTENT_BYTES = 8  # words from this length on speak for a topic
 TOPIC_BITS = 2
@@ -47,7 +51,7 @@ def tempered(cells: DataFrame, by: str, temper: float = TEMPER) -> DataFrame:
 
 
 def rake(cells: DataFrame, source_targets: DataFrame, lang_targets: DataFrame, topic_targets: DataFrame, passes: int = 100) -> DataFrame:
-    """Rows (source, lang, topic, weight) for every cell (source, lang, topic, tokens) with tokens.
+    """Rows (source, lang, topic, tokens, weight) for every cell (source, lang, topic, tokens) with tokens.
 
     Targets have rows (category, target); they are scaled to one over the categories that
     occur, and categories without a target get weight 0. Languages and topics are few and
@@ -102,15 +106,49 @@ def rake(cells: DataFrame, source_targets: DataFrame, lang_targets: DataFrame, t
     own = F.aggregate("cells", F.lit(0.0), lambda acc, c: acc + c.tokens * factor(c))
     raked = rows.withColumn("scale", F.coalesce(F.try_divide(F.col("target") / total, own), F.lit(0.0)))
     return raked.select("source", "scale", F.explode("cells").alias("cell")).select(
-        "source", "cell.lang", "cell.topic", (factor(F.col("cell")) * F.col("scale")).alias("weight"))
+        "source", "cell.lang", "cell.topic", "cell.tokens", (factor(F.col("cell")) * F.col("scale")).alias("weight"))
 
 
-def mix_sources(docs: DataFrame, temper: float = TEMPER, seed: int = 0) -> DataFrame:
+def common_scale(cells: DataFrame, kept_share: float) -> float:
+    """The factor of all weights with which probabilities, at most one, keep this share of the tokens of cells (tokens, weight)."""
+    wanted = kept_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    scale = 0.0
+    while True:
+        whole = F.col("weight") * scale >= 1
+        full, rest, n = cells.agg(F.sum(F.when(whole, F.col("tokens")).otherwise(0.0)),
+                                  F.sum(F.when(whole, 0.0).otherwise(F.col("tokens") * F.col("weight"))), F.count_if(whole)).first()
+        after = (wanted - full) / rest if rest else scale
+        if after <= scale * (1 + 1e-9):  # it only grows, as cells kept whole leave more to the others
+            if n:
+                logging.getLogger(__name__).warning("%d cells of source, language and topic are kept whole and may miss their targets", n)
+            return scale
+        scale = after
+
+
+def unmet_targets(mixed: DataFrame) -> DataFrame:
+    """Rows (side, category, target, reached) for each source, language and topic whose share of the sampled tokens stays below its target.
+
+    mixed is a result of mix_sources; shares are expected ones.
+    """
+    sides = F.array(*(F.struct(F.lit(name).alias("side"), F.col(column).cast("string").alias("category"))
+                      for name, column in (("source", "source"), ("lang", "lang"), ("topic", "mix.topic"))))
+    tokens = lambda rate: F.sum(F.col("mix.n_tokens") * F.col(f"mix.{rate}"))
+    sums = mixed.groupBy(sides.alias("sides")).agg(tokens("wanted").alias("wanted"), tokens("probability").alias("kept"))
+    sums = stored(sums.select(F.explode("sides").alias("x"), "wanted", "kept").groupBy("x.side", "x.category").agg(
+        F.sum("wanted").alias("wanted"), F.sum("kept").alias("kept")), "shares")
+    wanted, kept = sums.where("side = 'source'").agg(F.sum("wanted"), F.sum("kept")).first()
+    shares = sums.select("side", "category", (F.col("wanted") / (wanted or 1.0)).alias("target"), (F.col("kept") / (kept or 1.0)).alias("reached"))
+    return shares.where("reached < target * (1 - 1e-6)")
+
+
+def mix_sources(docs: DataFrame, temper: float = TEMPER, seed: int = 0, kept_share: float = KEPT_SHARE) -> DataFrame:
     """docs (doc_id, text, source, lang and any others) with a column mix, and a decision for each row.
 
     mix holds n_tokens, topic, weight (target over observed share of the document's cell),
-    probability (weights scaled so that the largest is one) and sampled. Targets are the
-    tempered token shares of sources, languages and topics. Null sources and languages are
+    wanted (weights scaled so that the sample holds kept_share of all tokens), probability
+    (wanted, but at most one) and sampled. Where wanted exceeds one, the cell is too small for
+    its target even when kept whole; unmet_targets sums this up. Targets are the tempered
+    token shares of sources, languages and topics. Null sources and languages are
     categories of their own. Texts without words carry no tokens and are never sampled.
     Rows that repeat in id and text share their decision. A column named mix is replaced.
     """
@@ -118,15 +156,17 @@ def mix_sources(docs: DataFrame, temper: float = TEMPER, seed: int = 0) -> DataF
     counted = docs.withColumn("mix", count(F.coalesce("text", F.lit(""))))
     cells = stored(counted.groupBy("source", "lang", F.col("mix.topic").alias("topic")).agg(F.sum("mix.n_tokens").alias("tokens")), "cells")
     weights = stored(rake(cells, tempered(cells, "source", temper), tempered(cells, "lang", temper), tempered(cells, "topic", temper)), "weights")
-    most = weights.agg(F.max("weight")).first()[0] or 1.0
+    scale = common_scale(weights, kept_share)
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     w = weights.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("_topic"), "weight").withColumnRenamed("weight", "_weight")
     same = F.col("source").eqNullSafe(F.col("_source")) & F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("mix.topic") == F.col("_topic"))
     weight = F.when(F.col("mix.n_tokens") > 0, F.coalesce("_weight", F.lit(0.0))).otherwise(0.0)
+    wanted = weight * scale
+    probability = F.least(wanted, F.lit(1.0))
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return counted.join(w, same, "left").withColumn("mix", F.struct(
         F.col("mix.n_tokens").alias("n_tokens"), F.col("mix.topic").alias("topic"), (weight * total).alias("weight"),
-        (weight / most).alias("probability"), (draw < weight / most).alias("sampled"))).drop("_source", "_lang", "_topic", "_weight")
+        wanted.alias("wanted"), probability.alias("probability"), (draw < probability).alias("sampled"))).drop("_source", "_lang", "_topic", "_weight")
 
 
 def documents_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,3 +109,16 @@ def test_raking_meets_every_target(spark):
         weighted = (got.n_tokens * got.weight).groupby(key).sum() / n
         assert (weighted[share.index] - share / share.sum()).abs().max() < 1e-4
     assert mixture.mix_sources(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_a_rare_source_does_not_shrink_the_sample(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join("longword%d" % rng.randrange(10**6) for _ in range(50)), f"s{i % 3 % 2}", "en", None) for i in range(300)]
+    mixed = mixture.mix_sources(spark.createDataFrame(rows + [(999, "alone", "rare", "en", None)], DOCS))
+    got = mixed.select("*", "mix.*").toPandas()
+    n = got.n_tokens.sum()
+    assert (got.n_tokens * got.probability).sum() / n == pytest.approx(mixture.KEPT_SHARE)
+    assert (got.n_tokens * got.sampled).sum() / n == pytest.approx(mixture.KEPT_SHARE, abs=0.1)
+    assert got[got.source == "rare"].sampled.all()
+    unmet = {(r.side, r.category): r for r in mixture.unmet_targets(mixed).collect()}
+    assert unmet["source", "rare"].reached < unmet["source", "rare"].target
