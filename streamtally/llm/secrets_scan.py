@@ -19,6 +19,8 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 ENCODED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+#: Of encoded strings, only those of lower-case letters alone are taken for words untested; random ones may lack digits.
+CODED = r"[A-Z0-9]|[a-z][+/_-]+[a-z]"
 #: Alphabets by which bytes are written, from the smallest; the first that holds all symbols counts.
 ALPHABETS = {
     "^[0-9a-f]+$": "0123456789abcdef",
@@ -117,7 +119,7 @@ def find_secrets(docs: DataFrame, share: float = FALSE_DISMISSALS) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     fixed = F.concat(pattern_spans(text, ASSIGN, 0, group=1, least=6, needs=text.contains(":") | text.contains("=")),
                      pattern_spans(text, ACCESS, 1, needs=text.contains("AKIA")), pattern_spans(text, HEX, 2))
-    coded = F.filter(pattern_spans(text, ENCODED, 3, needs=text.rlike("[0-9]")), lambda s: s.value.rlike("[0-9]") & s.value.rlike("[A-Za-z]"))
+    coded = F.filter(pattern_spans(text, ENCODED, 3), lambda s: s.value.rlike(CODED) & s.value.rlike("[A-Za-z]"))
     found = docs.withColumn("secret_spans", fixed).withColumn("_coded", coded)
     free = F.filter("_coded", lambda s: ~F.exists("secret_spans", lambda b: (b.start < s.end) & (s.start < b.end)))
     tested = F.transform(free, lambda s: F.struct(s.alias("span"), _length_band(s.value).alias("band"), randomness(s.value).alias("p")))

@@ -97,6 +97,18 @@ def test_secrets_are_found_and_redacted(spark):
     assert got[90].secret_spans == []  # an alternation is no random string
 
 
+def test_secrets_without_digits_are_found(spark):
+    rng = random.Random(8)
+    draw = lambda symbols: "".join(rng.choice(symbols) for _ in range(24))
+    keys = [draw(string.ascii_letters) for _ in range(40)] + [draw(string.ascii_letters + "+/") for _ in range(40)]  # made-up keys
+    plain = ["/usr/share/common-licenses/readme", "internationalization-settings", "Donaudampfschifffahrtsgesellschaft", "state-of-the-art-text-processing",
+             "getElementsByTagNameAndClassName", "electroencephalographically", "src/main/resources/templates/messages", "----------------------------"]
+    rows = [(i, f"see {t} here", "x") for i, t in enumerate(keys + plain)]
+    got = {r.doc_id: len(r.secret_spans) for r in secrets_scan.find_secrets(spark.createDataFrame(rows, DOCS)).collect()}
+    assert sum(got[i] for i in range(80)) >= 78
+    assert [t for i, t in enumerate(plain, 80) if got[i]] == []
+
+
 def test_ids_equal_the_tokenizer_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe_words.VOCABULARY)
