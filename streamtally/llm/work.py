@@ -24,8 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write df as Parquet to a new folder under the shared one and read it back."""
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write df as Parquet, with the writer's options, to a new folder under the shared one and read it back."""
     path = f"{shared_folder(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
