@@ -16,6 +16,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 COPIED_PAIRS = 1 << 20  # 16 bytes each in every Python worker
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SHIFT = 20  # an id pair is a << 20 | b
-_SLICE = 1 << 20  # bytes of text aligned at once
+_SLICE = 1 << 18  # bytes of text encoded, and of ids aligned, at once
 
 
 class TokenPair:
@@ -139,29 +140,29 @@ def _tokenizer(a: str, b: str) -> TokenPair:
     return _tokenizers[a, b]
 
 
-def _lists(ids: list[list[int]]) -> pa.Array:
-    return pa.array(ids, pa.list_(pa.int32()))
+def _packed(ids: list[list[int]], kind: type) -> pa.Array:
+    """Lists of ids as binary values; half the size of integer lists for up to 65,536 ids."""
+    ends = np.cumsum([0, *map(len, ids)]) * np.dtype(kind).itemsize
+    flat = np.fromiter(chain.from_iterable(ids), kind)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(flat)])
 
 
-def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Values of a list column and the n + 1 bounds of its rows."""
-    first = column.offsets.to_numpy()
-    return column.values.to_numpy()[first[0]:first[-1]].astype(np.int64), first - first[0]
+def _ids(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The ids packed in a column, one after another, and the n + 1 bounds of its rows."""
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    flat = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if data is not None else np.zeros(0, np.uint8)
+    return flat.view(kind).astype(np.int64), (ends - ends[0]) // np.dtype(kind).itemsize
 
 
-def _token_slices(batches: Iterator[pa.RecordBatch], most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
-    """Cut batches of encoded texts into runs of rows with up to most tokens of A; a longer text comes alone."""
-    for batch in batches:
-        ends, at = batch["a"].offsets.to_numpy()[1:] - batch["a"].offsets[0].as_py(), 0
-        while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
-            yield batch.slice(at, to - at)
-            at = to
+def _id_kind(sizes: np.ndarray) -> type:
+    return np.uint16 if len(sizes) <= 1 << 16 else np.uint32
 
 
-def encode_both(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> DataFrame:
-    """Rows (doc_id, a, b) with the ids of both tokenizers for every row of docs (doc_id, text), in a working table.
+def encode_both(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, kinds: tuple[type, type]) -> DataFrame:
+    """Rows (row, doc_id, a, b) with the ids of both tokenizers for every row of docs (doc_id, text), in a working table.
 
+    Ids are packed as unsigned integers of the given kinds; row numbers the rows.
     Texts that are null or empty, or that either tokenizer does not give back byte by byte, have no ids.
     """
     names = [ship_vocabulary(docs.sparkSession, path) for path in (byte_vocabulary, piece_vocabulary)]
@@ -170,17 +171,19 @@ def encode_both(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) ->
         pair = _tokenizer(*names)
         for batch in slices(batches, "text", _SLICE):
             a, b = pair.encode(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], _lists(a), _lists(b)], ["doc_id", "a", "b"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], _packed(a, kinds[0]), _packed(b, kinds[1])], ["doc_id", "a", "b"])
 
-    tokens = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, a array<int>, b array<int>")
+    tokens = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, a binary, b binary")
     return stored(tokens.withColumn("row", F.monotonically_increasing_id()), "tokens", compression="zstd")
 
 
 def count_links(tokens: DataFrame, a_size: np.ndarray, b_size: np.ndarray) -> DataFrame:
     """Rows (pair, n): how many links of the whole table hold each pair of ids, a << 20 | b."""
+    kinds = _id_kind(a_size), _id_kind(b_size)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _token_slices(batches):
-            (a, a_first), (b, _) = _flat(batch["a"]), _flat(batch["b"])
+        for batch in slices(batches, "a", _SLICE):
+            (a, a_first), (b, _) = _ids(batch["a"], kinds[0]), _ids(batch["b"], kinds[1])
             found = coalesce(a_size[a], b_size[b], a_first)
             pair, n = np.unique(a[found.link_a] << _SHIFT | b[found.link_b], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
@@ -211,7 +214,8 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, c
     """
     spark = docs.sparkSession
     a_size, b_size = TokenPair(byte_vocabulary, piece_vocabulary).sizes()
-    tokens = encode_both(docs, byte_vocabulary, piece_vocabulary)
+    kinds = _id_kind(a_size), _id_kind(b_size)
+    tokens = encode_both(docs, byte_vocabulary, piece_vocabulary, kinds)
     counts = stored(count_links(tokens, a_size, b_size), "pair-counts")
     highest = np.zeros(len(b_size), np.int64)
     for b, n in counts.groupBy(F.col("pair").bitwiseAND((1 << _SHIFT) - 1).alias("b")).agg(F.max("n")).collect():
@@ -223,8 +227,8 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, times, highest = copied.value
         low = (1 << _SHIFT) - 1
-        for batch in _token_slices(batches):
-            (a, a_first), (b, b_first) = _flat(batch["a"]), _flat(batch["b"])
+        for batch in slices(batches, "a", _SLICE):
+            (a, a_first), (b, b_first) = _ids(batch["a"], kinds[0]), _ids(batch["b"], kinds[1])
             found = coalesce(a_size[a], b_size[b], a_first)
             link, first = a[found.link_a] << _SHIFT | b[found.link_b], found.link_first
             at = np.minimum(np.searchsorted(pairs, link), max(len(pairs) - 1, 0))
