@@ -236,15 +236,15 @@ def alerted() -> Column:
     )
 
 
-def alerts_per_transaction_from_marks(marks: DataFrame) -> DataFrame:
-    """One row per alerted transaction, straight from its marked row.
+def alerts_per_transaction_from_marks(marks: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per alerted transaction, straight from its marked row, with the ``extra`` columns of ``marks``.
 
     Every alert a transaction can carry (its two list flags, the velocity alert
     of the window it opens, its city-change alert) comes from that
     transaction's own marked row, so no shuffle by ``seq`` is needed.
     """
     per_row = marks.select(
-        "seq", "customer_id", "raw",
+        "seq", "customer_id", "raw", *extra,
         F.filter(
             F.array(
                 F.when(F.col("_watched"), F.lit("watchlist")),
@@ -256,7 +256,7 @@ def alerts_per_transaction_from_marks(marks: DataFrame) -> DataFrame:
         ).alias("_rules"),
     )
     out = per_row.where(F.size("_rules") > 0)
-    return out.select("seq", "customer_id", "raw", F.array_sort("_rules").alias("rules"), F.size("_rules").alias("alert_count"))
+    return out.select("seq", "customer_id", "raw", *extra, F.array_sort("_rules").alias("rules"), F.size("_rules").alias("alert_count"))
 
 
 def velocity_histogram(txn: DataFrame, time_col: str = "arrived_at", seconds: int = WINDOW_SECONDS) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.operators import feed_quality, fraud, ingest, lookups, sketches
+from streamtally.operators import cases, feed_quality, fraud, ingest, linked, list_audit, lookups, sketches
 from streamtally.operators.ordered import order_bounds
 from streamtally.sources.tables import read_table
 
@@ -167,3 +167,24 @@ def unusual_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions far above the customer's own earlier spending."""
     bounds = order_bounds(read_table(spark, data_dir, "txn_feed").select("seq"), "seq")
     return feed_quality.unusual_amounts(transactions(spark, data_dir), bounds=bounds)
+
+
+def fraud_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's alerts grouped into cases between quiet periods of half an hour."""
+    marks = fraud.marked_transactions(
+        transactions(spark, data_dir), watch_rows(spark, data_dir), lost_rows(spark, data_dir), extra=("amount",))
+    return cases.alert_cases(fraud.alerts_per_transaction_from_marks(marks, ("arrived_at", "amount")))
+
+
+def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of customers tied together by shared accounts or cards."""
+    return linked.linked_customers(transactions(spark, data_dir), watch_rows(spark, data_dir))
+
+
+def list_alerts_missed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that the list rules miss through padding, letter case or a malformed list line."""
+    txn = transactions(spark, data_dir).select("seq", "customer_id", "card_id", "raw")
+    return list_audit.missed_alerts(txn, {
+        "watchlist": ("customer_id", watch_rows(spark, data_dir), read_table(spark, data_dir, "watchlist_feed")),
+        "lost_card": ("card_id", lost_rows(spark, data_dir), read_table(spark, data_dir, "lost_card_feed")),
+    })

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import word_array
-from streamtally.operators import sketches, text
+from streamtally.operators import redelivery, sketches, text
 from streamtally.operators.ordered import order_bounds
 from streamtally.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_hourly_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = _records(spark, data_dir, ["partition", "offset", "ts", "value"]).where("value IS NOT NULL")
     return text.hourly_word_count(recs)
+
+
+def topic_dedup_state_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, how long a stream must remember records to recognise every redelivery."""
+    return redelivery.redelivery_bounds(read_table(spark, data_dir, "topic_deliveries"))
