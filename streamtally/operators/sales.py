@@ -10,14 +10,24 @@ from streamtally.operators.ordered import keyed_running
 TRIGGER_EVERY = 5
 
 
+def monthly_firsts(records: DataFrame) -> DataFrame:
+    """Per month: its ``first`` record (seq, category, product), ``record_count`` and ``profit_total``."""
+    return records.groupBy("month").agg(
+        F.min(F.struct("seq", "category", "product")).alias("first"),
+        F.count(F.lit(1)).alias("record_count"),
+        F.sum(F.col("profit").cast("long")).alias("profit_total"),
+    )
+
+
 def every_nth_totals(
-    records: DataFrame, every: int = TRIGGER_EVERY, n_buckets: int | None = None, bounds=None
+    records: DataFrame, every: int = TRIGGER_EVERY, n_buckets: int | None = None, bounds=None, earlier: DataFrame | None = None
 ) -> DataFrame:
     """At every ``every``-th record of a month: cumulative profit and count.
 
     Carries the category and product of the month's first record. Totals never
     reset; a remainder after the last multiple emits nothing. Months are few,
     so the running totals use the skew-safe scan instead of one task per month.
+    ``earlier`` gives the ``monthly_firsts`` of records before these, to go on from.
     """
     run = keyed_running(
         records.select("seq", "month", F.col("profit").cast("long").alias("profit")),
@@ -27,7 +37,14 @@ def every_nth_totals(
         n_buckets=n_buckets,
         bounds=bounds,
     )
-    firsts = records.groupBy("month").agg(F.min(F.struct("seq", "category", "product")).alias("first"))
+    firsts = monthly_firsts(records).select("month", "first")
+    if earlier is not None:
+        firsts = firsts.unionByName(earlier.select("month", "first")).groupBy("month").agg(F.min("first").alias("first"))
+        before = earlier.select("month", F.col("record_count").alias("_count"), F.col("profit_total").alias("_total"))
+        run = run.join(before, "month", "left").withColumns({
+            "record_count": F.col("record_count") + F.coalesce("_count", F.lit(0)),
+            "profit_total": F.col("profit_total") + F.coalesce("_total", F.lit(0)),
+        })
     hits = run.where(F.col("record_count") % every == 0).select("month", "profit_total", "record_count")
     return hits.join(firsts, "month", "inner").select(
         "month",

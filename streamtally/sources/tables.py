@@ -49,24 +49,33 @@ def text_line_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.readStream.text(landing_dir)
 
 
-def kafka_values(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Read a Kafka topic from its earliest offset as string values.
+def decoded_records(records: DataFrame) -> DataFrame:
+    """Broker records with binary key and value as ``(partition, offset, ts, key, value)`` text rows.
 
-    Keeps the broker coordinates (``partition``, ``offset``) and broker time so
-    that redelivered records can be recognised. Needs the Spark Kafka connector
-    on the classpath.
+    Bytes are read as UTF-8; a record without key or value (a tombstone) keeps its null. The
+    broker coordinates stay, so that redelivered records can be recognised.
     """
-    raw = (
+    return records.select(
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("long").alias("offset"),
+        F.col("timestamp").alias("ts"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def kafka_values(spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Read a Kafka topic from its earliest offset as text rows (see ``decoded_records``).
+
+    ``max_offsets_per_trigger`` bounds a micro-batch, so that a long backlog is read in
+    steps. Needs the Spark Kafka connector on the classpath.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .load()
-    )
-    return raw.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("ts"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return decoded_records(reader.load())

@@ -1,133 +1,90 @@
-"""Count-based per-key state for streams: blocks, every-n-th totals, running counts.
-
-These rules depend on each key's record count, which a windowed aggregation
-cannot express, so they keep a small state per key with
-``applyInPandasWithState``. Within a micro-batch a key's rows are sorted by
-``seq`` and processed as vectors; across micro-batches the feed's arrival order
-is ``seq`` order. State and progress live in the checkpoint, so a restart in
-the middle of a block or of a run of five continues exactly where it stopped.
+"""Count-based per-key rules for streams: blocks, every-n-th totals, running counts.
+
+These rules depend on how many records a key had before, so a small table of totals per
+key is carried from micro-batch to micro-batch (``tables.start_table_maintenance``). The rows
+of a micro-batch are numbered in parallel by the same skew-safe scan as in the table form,
+then shifted by what the totals say. No task holds a key's whole backlog, so a single key or
+twelve months use as many tasks as the rows need.
+
+Every micro-batch's results go to their own folder of ``out_dir``. Read them with
+``committed.read_committed``, which shows a micro-batch once its checkpoint committed it.
+Across micro-batches the feed arrives in the order of its first order column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-BLOCK_SUM_SCHEMA = "key bigint, block bigint, block_sum bigint"
-BLOCK_COLLECT_SCHEMA = "key bigint, block bigint, values_text string, block_sum bigint"
-EVERY_NTH_SCHEMA = "month string, category string, product string, profit_total bigint, record_count bigint"
+from streamtally.operators.blocks import BLOCK_SIZE, numbered_blocks
+from streamtally.operators.ordered import keyed_row_number
+from streamtally.operators.sales import TRIGGER_EVERY, every_nth_totals, monthly_firsts
+from streamtally.streaming.tables import start_table_maintenance
 
 
-def _sorted_batch(pdfs: Iterator[pd.DataFrame], order_col: str = "seq") -> pd.DataFrame:
-    return pd.concat(list(pdfs), ignore_index=True).sort_values(order_col, kind="stable")
+def block_step(size: int = BLOCK_SIZE, collect: bool = False):
+    """From ``(key, done, pending)`` per key and new ``(seq, key, val)`` rows to the next totals and the blocks completed.
 
+    ``pending`` holds the fewer than ``size`` values after a key's last complete block.
+    """
+    def step(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = batch.select("key", "seq", "val")
+        if current is not None:
+            rows = rows.unionByName(current.select("key", F.inline("pending")))
+        groups = numbered_blocks(rows, size).groupBy("key", "block").agg(F.sort_array(F.collect_list(F.struct("seq", "val"))).alias("items"))
+        full = F.size("items") == size
+        totals = groups.groupBy("key").agg(F.count_if(full).alias("done"), F.max(F.when(~full, F.col("items"))).alias("pending"))
+        blocks = groups.where(full)
+        if current is not None:
+            totals = totals.unionByName(current.withColumn("pending", F.lit(None).cast(current.schema["pending"].dataType)))
+            blocks = blocks.join(current.select("key", "done"), "key", "left").withColumn("block", F.col("block") + F.coalesce("done", F.lit(0)))
+        values = F.transform("items", lambda item: item.val)
+        text = [F.array_join(F.transform(values, lambda v: F.concat(F.lit(" "), v.cast("string"))), "").alias("values_text")] if collect else []
+        summed = F.aggregate(values, F.lit(0).cast("long"), lambda total, v: total + v).alias("block_sum")
+        return (totals.groupBy("key").agg(F.sum("done").alias("done"), F.coalesce(F.max("pending"), F.expr("array()")).alias("pending")),
+                blocks.select("key", "block", *text, summed))
+    return step
+
+
+def every_nth_step(every: int = TRIGGER_EVERY):
+    """From the totals of each month and new sales records to the next totals and the rows at every ``every``-th record."""
+    def step(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        totals = monthly_firsts(batch)
+        if current is not None:
+            totals = totals.unionByName(current).groupBy("month").agg(
+                F.min("first").alias("first"), F.sum("record_count").alias("record_count"), F.sum("profit_total").alias("profit_total"))
+        return totals, every_nth_totals(batch, every, earlier=current)
+    return step
+
+
+def running_count_step(key: str, order_cols: list[str]):
+    """From the count of each key and new rows to the next counts and every row with its running number ``running_n``."""
+    def step(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        rows = keyed_row_number(batch.select(*order_cols, key), [key], order_cols, "running_n")
+        if current is not None:
+            counts = counts.unionByName(current).groupBy(key).agg(F.sum("n").alias("n"))
+            rows = rows.join(current, key, "left").withColumn("running_n", F.col("running_n") + F.coalesce("n", F.lit(0)))
+        return counts, rows.select(*order_cols, key, "running_n")
+    return step
+
+
+def start_block_stream(rows: DataFrame, out_dir: str, totals_dir: str, checkpoint_dir: str, size: int = BLOCK_SIZE, collect: bool = False, **run) -> StreamingQuery:
+    """Per key, one row per completed block of ``size`` values in ``seq`` order.
 
-def _blocks_processor(size: int, collect: bool):
-    def process(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = _sorted_batch(pdfs)
-        done, pending = (int(state.get[0]), list(state.get[1])) if state.exists else (0, [])
-        vals = np.concatenate([np.asarray(pending, dtype=np.int64), batch["val"].to_numpy(dtype=np.int64)])
-        full = len(vals) // size
-        blocks = vals[: full * size].reshape(full, size)
-        state.update((done + full, vals[full * size :].tolist()))
-        out = {
-            "key": np.full(full, key[0], dtype=np.int64),
-            "block": np.arange(done, done + full, dtype=np.int64),
-        }
-        if collect:
-            out["values_text"] = ["".join(f" {v}" for v in row) for row in blocks.tolist()]
-        out["block_sum"] = blocks.sum(axis=1, dtype=np.int64) if full else np.zeros(0, dtype=np.int64)
-        yield pd.DataFrame(out)
+    ``rows`` is a stream of ``(seq, key, val)``. With ``collect`` each row also carries the
+    block's values as text, each preceded by one space. ``run`` is passed on to
+    ``start_table_maintenance``.
+    """
+    return start_table_maintenance(rows, block_step(size, collect), "key", totals_dir, checkpoint_dir, out_dir=out_dir, **run)
 
-    return process
 
+def start_every_nth_stream(records: DataFrame, out_dir: str, totals_dir: str, checkpoint_dir: str, every: int = TRIGGER_EVERY, **run) -> StreamingQuery:
+    """Per month, cumulative profit and count at every ``every``-th record of a stream of sales records with ``seq``."""
+    return start_table_maintenance(records, every_nth_step(every), "month", totals_dir, checkpoint_dir, out_dir=out_dir, **run)
 
-def block_stream(rows: DataFrame, size: int = 10, collect: bool = False) -> DataFrame:
-    """Per key, one row per completed block of ``size`` values in ``seq`` order.
 
-    ``rows`` is a stream of ``(seq, key, val)``. With ``collect`` each row also
-    carries the block's values as text, each preceded by one space.
-    """
-    return rows.groupBy("key").applyInPandasWithState(
-        _blocks_processor(size, collect),
-        BLOCK_COLLECT_SCHEMA if collect else BLOCK_SUM_SCHEMA,
-        "blocks long, pending array<long>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def _every_nth_processor(every: int):
-    def process(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = _sorted_batch(pdfs)
-        if batch.empty:
-            return
-        if state.exists:
-            n0, total0, cat, prod = state.get
-        else:
-            n0, total0 = 0, 0
-            cat, prod = batch["category"].iloc[0], batch["product"].iloc[0]
-        counts = n0 + np.arange(1, len(batch) + 1, dtype=np.int64)
-        totals = total0 + np.cumsum(batch["profit"].to_numpy(dtype=np.int64))
-        state.update((int(counts[-1]), int(totals[-1]), cat, prod))
-        hit = counts % every == 0
-        yield pd.DataFrame(
-            {
-                "month": [key[0]] * int(hit.sum()),
-                "category": [cat] * int(hit.sum()),
-                "product": [prod] * int(hit.sum()),
-                "profit_total": totals[hit],
-                "record_count": counts[hit],
-            }
-        )
-
-    return process
-
-
-def every_nth_stream(records: DataFrame, every: int = 5) -> DataFrame:
-    """Per month, cumulative profit and count at every ``every``-th record.
-
-    ``records`` is a stream of parsed sales records with ``seq``.
-    """
-    return records.groupBy("month").applyInPandasWithState(
-        _every_nth_processor(every),
-        EVERY_NTH_SCHEMA,
-        "n long, total long, category string, product string",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def _running_count_processor(order_cols: list[str], out_schema_cols: list[str]):
-    def process(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(pdfs), ignore_index=True).sort_values(order_cols, kind="stable")
-        if batch.empty:
-            return
-        n0 = int(state.get[0]) if state.exists else 0
-        running = n0 + np.arange(1, len(batch) + 1, dtype=np.int64)
-        state.update((int(running[-1]),))
-        out = batch[[c for c in out_schema_cols if c != "running_n"]].copy()
-        out["running_n"] = running
-        yield out
-
-    return process
-
-
-def running_count_log_stream(rows: DataFrame, key_col: str, order_cols: list[str], out_schema: str) -> DataFrame:
-    """Per row, the running number of rows with the same key so far (append mode).
-
-    The per-record running count as an append-only stream: no update mode and
-    no rewriting of earlier output.
-    """
-    cols = [c.strip().split(" ")[0] for c in out_schema.split(",")]
-    return rows.groupBy(key_col).applyInPandasWithState(
-        _running_count_processor(order_cols, cols),
-        out_schema,
-        "n long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+def start_running_count_log(rows: DataFrame, key: str, order_cols: list[str], out_dir: str, totals_dir: str, checkpoint_dir: str, **run) -> StreamingQuery:
+    """One row per streamed row with the number of rows of the same ``key`` so far, by ``order_cols``."""
+    return start_table_maintenance(rows, running_count_step(key, order_cols), key, totals_dir, checkpoint_dir, out_dir=out_dir, **run)

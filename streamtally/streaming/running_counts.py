@@ -4,9 +4,9 @@ A streaming ``groupBy(...).count()`` in update mode emits, after every
 micro-batch, the keys whose count changed. File sinks take only appends, so
 each micro-batch's updates are written with ``foreachBatch`` into their own
 ``batch_id=N`` folder of the log. Rewriting the same folder when a batch is
-retried after a failure keeps the log exactly-once. The current count of a key
-is its row in the latest batch that touched it; counts only grow, so that is
-also its largest count.
+retried after a failure keeps the log exactly-once, and readers leave out batches
+that the checkpoint has not committed. The current count of a key is its row in the
+latest batch that touched it; counts only grow, so that is also its largest count.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.text import space_token_array, strip_cr, utf16_length, word_array
+from streamtally.streaming.committed import read_committed
 
 
 def prefixed_lines_stream(lines: DataFrame, prefix: str = "N") -> DataFrame:
@@ -26,13 +27,18 @@ def prefixed_lines_stream(lines: DataFrame, prefix: str = "N") -> DataFrame:
     return d.where(F.col("line").startswith(prefix))
 
 
-def distinct_records_stream(topic: DataFrame) -> DataFrame:
+def distinct_records_stream(topic: DataFrame, remember_us: int | None = None) -> DataFrame:
     """Topic records once per ``(partition, offset)``, in whatever order they are first delivered.
 
-    Every key seen stays in the state, which spreads over all tasks; keep it in
-    RocksDB. It can only be bounded where a limit on redelivery is known.
+    Without a bound every key seen stays in the state; keep it in RocksDB. With
+    ``remember_us`` a record is forgotten once the topic's time ``ts`` has moved on by so many
+    microseconds, and records that come later than that are left out, repeated or not.
+    ``operators.redelivery.redelivery_bounds`` measures how long repeats take.
     """
-    return topic.dropDuplicates(["partition", "offset"])
+    if remember_us is None:
+        return topic.dropDuplicates(["partition", "offset"])
+    delay = f"{-(-remember_us // 1000) + 1} milliseconds"  # the end of the bound included
+    return topic.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
 
 
 def word_counts_stream(text: DataFrame, col: str) -> DataFrame:
@@ -87,26 +93,7 @@ def start_update_log(
     return w.start()
 
 
-def current_counts(spark: SparkSession, log_dir: str, key: str, value: str = "n") -> DataFrame:
-    """The latest published count per key, read back from an update log."""
-    log = spark.read.parquet(log_dir)
+def current_counts(spark: SparkSession, log_dir: str, checkpoint_dir: str, key: str, value: str = "n") -> DataFrame:
+    """The latest committed count per key, read back from an update log and the checkpoint of its stream."""
+    log = read_committed(spark, log_dir, checkpoint_dir)
     return log.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
-
-
-def running_token_counts(tokens: DataFrame, key: str, emit: str = "batch", order_cols: list[str] | None = None) -> DataFrame:
-    """Running counts per token of a stream, in one of two output forms.
-
-    ``emit="batch"``: the changed ``(key, n)`` rows of each micro-batch (update
-    mode, for ``start_update_log``). ``emit="record"``: one appended row per
-    token occurrence with its running count, ordered by ``order_cols`` within a
-    micro-batch (append mode, for a file sink).
-    """
-    if emit == "batch":
-        return tokens.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    if emit == "record":
-        from streamtally.streaming.keyed_state import running_count_log_stream
-
-        cols = [*(order_cols or []), key]
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tokens.select(*cols).schema.fields)
-        return running_count_log_stream(tokens.select(*cols), key, order_cols or [], f"{schema}, running_n bigint")
-    raise ValueError("emit must be 'batch' or 'record'")

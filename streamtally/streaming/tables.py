@@ -23,7 +23,7 @@ PARTS = 64  # of a maintained table; more for tables beyond some tens of gigabyt
 KEPT_COPIES = 3  # older copies of a part that stay for readers that began before it was replaced
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     return hadoop_path, hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -36,7 +36,7 @@ def _numbered(fs, folder, prefix: str) -> dict[int, object]:
 
 def part_copies(spark: SparkSession, path: str, up_to: int | None = None) -> dict[int, int]:
     """The newest complete version of each part of a maintained table, up to a version if one is given."""
-    hadoop_path, fs = _file_system(spark, path)
+    hadoop_path, fs = file_system(spark, path)
     newest: dict[int, int] = {}
     if fs.exists(hadoop_path(path)):
         for version, folder in sorted(_numbered(fs, hadoop_path(path), "version").items()):
@@ -104,9 +104,13 @@ def start_table_maintenance(
     available_now: bool = True,
     processing_time: str = "10 seconds",
     parts: int = PARTS,
+    out_dir: str | None = None,
 ) -> StreamingQuery:
     """Apply ``merge(current_or_None, micro_batch)`` to a stored table after every micro-batch.
 
+    With ``out_dir``, ``merge`` returns the new table and the micro-batch's results, which are
+    written to ``batch_id=N`` there; ``committed.read_committed`` reads them.
+
     ``key`` is a column of the stream and of the table; rows of different keys must not
     affect each other in ``merge``. Only the parts that hold the micro-batch's keys are read
     and written. ``parts`` must stay the same for the life of a table. Copies that this query
@@ -122,10 +126,13 @@ def start_table_maintenance(
         if touched:
             copies = part_copies(spark, path, up_to=batch_id)
             merged = merge(_read_parts(spark, path, {p: copies[p] for p in touched if p in copies}), batch)
+            if out_dir:
+                merged, results = merged
+                results.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
             target = os.path.join(path, f"version={batch_id + 1}")
             merged.withColumn("part", part).repartition("part").write.partitionBy("part").mode("overwrite").parquet(target)
         batch.unpersist()
-        hadoop_path, fs = _file_system(spark, path)
+        hadoop_path, fs = file_system(spark, path)
         for p in touched:
             mine = written.setdefault(p, [])
             while len([v for v in mine if v <= batch_id]) > KEPT_COPIES:

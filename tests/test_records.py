@@ -86,3 +86,21 @@ def test_text_counts(spark):
     log = text.running_count_log(text.word_tokens(kept, ["line_no"]), "word", ["line_no", "pos"], n_buckets=2)
     nia = sorted((r.line_no, r.pos, r.running_n) for r in log.collect() if r.word == "Nia")
     assert [x[2] for x in nia] == [1, 2, 3, 4]
+
+
+def test_broker_records_are_decoded(spark):
+    """Rows shaped like a broker's: binary key and value, nulls, bytes that are no UTF-8."""
+    import datetime as dt
+
+    from streamtally.sources.tables import decoded_records
+
+    at = dt.datetime(2026, 3, 2, 1, 2, 3, 456000)
+    rows = [(bytearray("clé".encode()), bytearray("a b 🙂".encode()), "t", 3, 2**40, at, 0), (None, None, "t", 0, 0, at, 0),
+            (bytearray(b""), bytearray(b"ok \xff"), "t", 0, 1, at, 0)]
+    raw = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    got = decoded_records(raw)
+    assert got.dtypes == [("partition", "int"), ("offset", "bigint"), ("ts", "timestamp"), ("key", "string"), ("value", "string")]
+    first, empty, odd = got.collect()
+    assert tuple(first) == (3, 2**40, at, "clé", "a b 🙂")
+    assert (empty.key, empty.value) == (None, None)
+    assert odd.key == "" and odd.value.startswith("ok ")

@@ -11,11 +11,15 @@ import os
 import random
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from streamtally.compare import diff
 from streamtally.operators import blocks, fraud, ingest, sales
 from streamtally.session import checkpoint_root
 from streamtally.sources.tables import line_stream
 from streamtally.streaming import fraud_stream, keyed_state, running_counts
+from streamtally.streaming.committed import read_committed
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 FEED = "seq bigint, arrived_at timestamp, value string"
@@ -34,6 +38,16 @@ def drain(stream, out, ckpt):
     q.awaitTermination()
 
 
+def carried(base, name):
+    """Folders for the results, totals and checkpoint of a stream that carries totals."""
+    return [os.path.join(base, f"{part}_{name}") for part in ("out", "totals", "ckpt")]
+
+
+def published(spark, base, name):
+    out, _, checkpoint = carried(base, name)
+    return read_committed(spark, out, checkpoint).drop("batch_id")
+
+
 def txn_rows(n=400, seed=5):
     rnd = random.Random(seed)
     rows, sec = [], 0.0
@@ -81,8 +95,7 @@ def test_block_and_every_fifth_streams_resume_mid_block(spark):
 
     def run(collect):
         rows = ingest.keyed_values(line_stream(spark, kv_landing, "seq bigint, value string", 1))
-        drain(keyed_state.block_stream(rows, collect=collect), os.path.join(base, f"out{collect}"),
-              os.path.join(base, f"ckpt{collect}"))
+        keyed_state.start_block_stream(rows, *carried(base, collect), collect=collect, parts=4).awaitTermination()
 
     run(False)
     run(True)
@@ -90,9 +103,9 @@ def test_block_and_every_fifth_streams_resume_mid_block(spark):
     run(False)
     run(True)
     table_rows = ingest.keyed_values(spark.createDataFrame(kv, "seq bigint, value string"))
-    assert diff(spark.read.parquet(os.path.join(base, "outFalse")).collect(),
+    assert diff(published(spark, base, False).collect(),
                 blocks.block_sums(table_rows).collect()) is None
-    got = spark.read.parquet(os.path.join(base, "outTrue")).select("key", "block", "values_text", "block_sum")
+    got = published(spark, base, True).select("key", "block", "values_text", "block_sum")
     assert diff(got.collect(), blocks.block_collect(table_rows).collect()) is None
 
     months = ["June", "July", "june"]
@@ -101,9 +114,9 @@ def test_block_and_every_fifth_streams_resume_mid_block(spark):
     for part in (sales_lines[:7], sales_lines[7:41], sales_lines[41:]):
         land(spark, part, "seq bigint, value string", s_landing)
         recs = ingest.profit_records(line_stream(spark, s_landing, "seq bigint, value string", 1))
-        drain(keyed_state.every_nth_stream(recs), os.path.join(base, "s_out"), os.path.join(base, "s_ckpt"))
+        keyed_state.start_every_nth_stream(recs, *carried(base, "sales"), parts=4).awaitTermination()
     table = sales.every_nth_totals(ingest.profit_records(spark.createDataFrame(sales_lines, "seq bigint, value string")))
-    assert diff(spark.read.parquet(os.path.join(base, "s_out")).collect(), table.collect()) is None
+    assert diff(published(spark, base, "sales").collect(), table.collect()) is None
 
 
 def test_running_counts_update_log_and_topic_dedup(spark):
@@ -121,7 +134,7 @@ def test_running_counts_update_log_and_topic_dedup(spark):
     q = running_counts.start_update_log(counts, os.path.join(base, "log"), os.path.join(base, "ckpt"),
                                         text_dir=os.path.join(base, "text"), render=files.tuple_text)
     q.awaitTermination()
-    got = dict(running_counts.current_counts(spark, os.path.join(base, "log"), "token").collect())
+    got = dict(running_counts.current_counts(spark, os.path.join(base, "log"), os.path.join(base, "ckpt"), "token").collect())
     assert got == {"a": 2, "b": 2, "": 2, "c": 1}
     text = {r.value for r in spark.read.text(os.path.join(base, "text")).collect()}
     assert "(a,2)" in text and "(c,1)" in text
@@ -140,13 +153,10 @@ def test_running_word_count_log_stream_equals_table_form(spark):
         land(spark, part, "line_no bigint, value string", landing)
     stream = line_stream(spark, landing, "line_no bigint, value string", 1)
     words = text.word_tokens(text.with_prefix(text.lines(stream), "N"), ["line_no"])
-    out = keyed_state.running_count_log_stream(
-        words, "word", ["line_no", "pos"], "line_no bigint, pos int, word string, running_n bigint"
-    )
-    drain(out, os.path.join(base, "out"), os.path.join(base, "ckpt"))
+    keyed_state.start_running_count_log(words, "word", ["line_no", "pos"], *carried(base, "log"), parts=4).awaitTermination()
     table_lines = text.lines(spark.createDataFrame(lines, "line_no bigint, value string"))
     table = text.running_count_log(text.word_tokens(text.with_prefix(table_lines, "N"), ["line_no"]), "word", ["line_no", "pos"])
-    got = spark.read.parquet(os.path.join(base, "out")).select("line_no", "pos", "word", "running_n")
+    got = published(spark, base, "log").select("line_no", "pos", "word", "running_n")
     assert diff(got.collect(), table.collect()) is None
 
 
@@ -246,7 +256,7 @@ def test_topic_records_count_once_in_any_order(spark):
     assert got == [(0, 0, 5), (0, 3, 1), (0, 5, 4), (1, 0, 5), (1, 1, 0)]
 
 
-def test_running_token_counts_both_forms(spark):
+def test_running_counts_per_record_and_per_batch(spark):
     from streamtally.operators import text
 
     base = scratch(spark)
@@ -255,11 +265,64 @@ def test_running_token_counts_both_forms(spark):
     land(spark, lines[:2], "line_no bigint, value string", landing)
     land(spark, lines[2:], "line_no bigint, value string", landing)
     words = text.word_tokens(text.lines(line_stream(spark, landing, "line_no bigint, value string", 1)), ["line_no"])
-    per_record = running_counts.running_token_counts(words, "word", emit="record", order_cols=["line_no", "pos"])
-    drain(per_record, os.path.join(base, "rec"), os.path.join(base, "rec_ckpt"))
-    got = sorted((r.line_no, r.pos, r.word, r.running_n) for r in spark.read.parquet(os.path.join(base, "rec")).collect())
+    keyed_state.start_running_count_log(words, "word", ["line_no", "pos"], *carried(base, "rec"), parts=4).awaitTermination()
+    got = sorted((r.line_no, r.pos, r.word, r.running_n) for r in published(spark, base, "rec").collect())
     assert got == [(0, 1, "Nia", 1), (0, 2, "met", 1), (0, 3, "Nia", 2), (1, 1, "met", 2), (2, 1, "Nia", 3)]
-    totals = running_counts.running_token_counts(words, "word", emit="batch")
+    totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     q = running_counts.start_update_log(totals, os.path.join(base, "log"), os.path.join(base, "log_ckpt"))
     q.awaitTermination()
-    assert dict(running_counts.current_counts(spark, os.path.join(base, "log"), "word").collect()) == {"Nia": 3, "met": 2}
+    counts = running_counts.current_counts(spark, os.path.join(base, "log"), os.path.join(base, "log_ckpt"), "word")
+    assert dict(counts.collect()) == {"Nia": 3, "met": 2}
+
+
+def test_uncommitted_batches_stay_unseen(spark):
+    """A run that ends between writing a micro-batch and committing it shows nothing early, and nothing twice later."""
+    base = scratch(spark)
+    landing, log, ckpt = (os.path.join(base, p) for p in ("names", "log", "ckpt"))
+    schema = "word string"
+    land(spark, [("a",), ("b",)], schema, landing)
+    counts = line_stream(spark, landing, schema, 1).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    running_counts.start_update_log(counts, log, ckpt).awaitTermination()
+    land(spark, [("a",), ("a",)], schema, landing)
+
+    def write_then_fail(batch, batch_id):
+        batch.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
+        raise RuntimeError("ended before the commit")
+
+    broken = counts.writeStream.outputMode("update").foreachBatch(write_then_fail).option("checkpointLocation", ckpt)
+    with pytest.raises(Exception, match="ended before the commit"):
+        broken.trigger(availableNow=True).start().awaitTermination()
+    assert spark.read.parquet(log).where("batch_id = 1").count() == 1
+    assert dict(running_counts.current_counts(spark, log, ckpt, "word").collect()) == {"a": 1, "b": 1}
+    running_counts.start_update_log(counts, log, ckpt).awaitTermination()
+    assert dict(running_counts.current_counts(spark, log, ckpt, "word").collect()) == {"a": 3, "b": 1}
+
+
+def test_one_busy_key_is_numbered_by_many_tasks(spark):
+    rows = spark.range(4000).select(F.lit(7).cast("long").alias("key"), F.col("id").alias("seq"), F.lit(1).cast("long").alias("val"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = blocks.numbered_blocks(rows)
+        assert numbered.select(F.spark_partition_id()).distinct().count() >= 4
+        totals, done = keyed_state.block_step()(None, rows)
+        assert done.count() == 400 and totals.first().done == 400
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_bounded_deduplication_forgets_old_records(spark):
+    """Repeats within the bound are dropped, and the state holds no more than the records of that time."""
+    base = scratch(spark)
+    landing = os.path.join(base, "topic")
+    schema = "partition int, offset bigint, ts timestamp, key string, value string"
+    record = lambda o: (0, o, T0 + dt.timedelta(minutes=o), None, f"m{o}")
+    for start in range(0, 120, 10):
+        again = [record(o) for o in range(max(0, start - 5), start)]  # redelivered five minutes later at most
+        land(spark, again + [record(o) for o in range(start, start + 10)], schema, landing)
+    once = running_counts.distinct_records_stream(line_stream(spark, landing, schema, 1), remember_us=15 * 60 * 1_000_000)
+    query = fraud_stream.start_append(once, os.path.join(base, "out"), os.path.join(base, "ckpt"))
+    query.awaitTermination()
+    got = [r.offset for r in spark.read.parquet(os.path.join(base, "out")).collect()]
+    assert sorted(got) == list(range(120))
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(held) <= 50
