@@ -65,10 +65,12 @@ class WordEncoder:
                 self.automaton.add_word(token, (len(token), i))
         self.automaton.make_automaton()
         self.signs = dict(enumerate(byte_signs()))
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}  # by left << 32 | right
         self.cache: dict[str, tuple[str, str, int]] = {}
         self.older: dict[str, tuple[str, str, int]] = {}  # the cache before it was last full
+        self.pieces: dict[str, list[int]] = {}  # ids of words without the punctuation around them
         self.cached = cached
+        self.number = {i: str(i) for i in self.text_of}
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their joined text is encoded.
@@ -98,9 +100,10 @@ class WordEncoder:
                 before = last[end - size]
                 if before < 0:
                     continue
-                fits = known.get((before, token))
+                pair = before << 32 | token
+                fits = known.get(pair)
                 if fits is None:
-                    fits = known[before, token] = self.compatible(before, token)
+                    fits = known[pair] = self.compatible(before, token)
                 if not fits:
                     continue
             last[end], sizes[end] = token, size
@@ -118,7 +121,17 @@ class WordEncoder:
         if not chunk.isascii():
             chunk = unicodedata.normalize("NFC", chunk)
         chunk = "".join(map(str.lower, chunk)) if "Σ" in chunk else chunk.lower()  # each letter by itself
-        return [i for w in _SPLIT.findall(chunk) for i in self.encode_word(w.encode().decode("latin-1").translate(self.signs))]
+        ids, pieces = [], self.pieces
+        for word in _SPLIT.findall(chunk):
+            found = pieces.get(word)
+            if found is None:
+                plain = word.isascii() and word.isprintable()  # such characters stand for themselves
+                found = self.encode_word(word if plain else word.encode().decode("latin-1").translate(self.signs))
+                if len(pieces) >= self.cached:
+                    pieces.clear()
+                pieces[word] = found
+            ids += found
+        return ids
 
     def chunks(self, text: str) -> Iterator[tuple[str, str, int]]:
         """For each run without white space: its ids and its decoded text, joined by spaces, and the number of ids."""
@@ -129,7 +142,7 @@ class WordEncoder:
                 found = older.get(chunk)
                 if found is None:
                     ids = self._chunk(chunk)
-                    found = " ".join(map(str, ids)), self.decode(ids), len(ids)
+                    found = " ".join(map(self.number.__getitem__, ids)), self.decode(ids), len(ids)
                 if len(cache) >= self.cached:
                     self.older = older = cache
                     self.cache = cache = {}
@@ -140,7 +153,7 @@ class WordEncoder:
 
     def forget(self) -> None:
         """Drop the remembered words and pairs; a Python worker goes on to other tasks with what it holds."""
-        self.fits, self.cache, self.older = {}, {}, {}
+        self.fits, self.cache, self.older, self.pieces = {}, {}, {}, {}
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text."""
@@ -148,7 +161,7 @@ class WordEncoder:
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of the ids, word marks included, joined by spaces."""
-        return " ".join(self.text_of[i] for i in ids)
+        return " ".join(map(self.text_of.__getitem__, ids))
 
 
 _encoders: dict[str, WordEncoder] = {}  # one for each file and Python worker
