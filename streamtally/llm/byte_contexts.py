@@ -164,7 +164,7 @@ class ContextTree:
         return total
 
 
-def _count(depth: int, most: int = 1 << 21):
+def _count(depth: int, most: int = 1 << 20):
     """Counts of words and of contexts in the training texts of a task, summed before they leave it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {kind: (np.zeros(0, np.uint64), np.zeros(0, np.int64)) for kind in (_WORD, _EVENT, _LINE)}
@@ -180,7 +180,7 @@ def _count(depth: int, most: int = 1 << 21):
                         [pa.array(np.full(len(k), kind, np.int8)), pa.array(k), pa.array(counts[a : a + (1 << 16)])], ["kind", "key", "n"])
                 held[kind] = keys[:0], counts[:0]
 
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             words = find_words(batch["text"], lower=True)
             every = hash_spans(words.data, words.start, words.end)
             cuts = line_cuts(words)
@@ -205,7 +205,7 @@ def _score(tree, head, total: int, distinct: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (known, counts), model = head.value, tree.value
         at_end = float(model.log10(np.array([1]), np.array([_SPACE << 8 | _END], np.uint64))[0])
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             words = find_words(batch["text"], lower=True)
             every = hash_spans(words.data, words.start, words.end)
             hashes, first, at = np.unique(every, return_index=True, return_inverse=True)
