@@ -29,11 +29,15 @@ from streamtally.llm.words import slices
 TEMPLATE, ARTICLE, OTHER = "t", "a", "o"
 _WRAPPER = "w"  # template, unless an article begins within: forms and layout classes often enclose whole pages
 
+#: As browsers read them: a quote counts only right after an equals sign, and if it is closed.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S | re.I)
+    rf"<!--.*?(?:-->|$)|<svg\b{_ATTRIBUTES}(?<=/)>|<(script|style)\b{_ATTRIBUTES}>.*?(?:</\1[^>]*>|$)"
+    rf"|<(noscript|template|svg|iframe|textarea|select|title)\b{_ATTRIBUTES}>.*?</\2[^>]*>"
+    rf"|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|$)", re.S | re.I)
 _TEMPLATE_TAGS = {"nav", "footer", "aside", "dialog", "menu", "button", "head"}
 _ARTICLE_TAGS = {"article", "main"}
+_OFTEN_LEFT_OPEN = {"noscript", "template", "svg", "iframe", "textarea", "select", "title"}  # left open, they hold nothing
 _INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = {"p", "li", "td", "th", "tr", "dt", "dd"}
@@ -64,16 +68,16 @@ def page_lines(source: str) -> list[tuple[str, str, str]]:
     for m in _TOKEN.finditer(source):
         held.append(source[at : m.start()])
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[4] or "").lower()
         if not tag:
             continue
         if tag not in _INLINE:
             close_line()
         elif tag == "br":
             held.append(" ")
-        if tag in _EMPTY or tag in _INLINE and not (m[4] and "=" in m[4]):
+        if tag in _EMPTY or tag in _OFTEN_LEFT_OPEN or tag in _INLINE and not (m[5] and "=" in m[5]):
             continue
-        if m[2]:
+        if m[3]:
             for i in range(len(open_) - 1, -1, -1):
                 if open_[i][0] == tag:
                     if tag in _INLINE and open_[i][1] != (open_[i - 1][1] if i else OTHER):
@@ -84,7 +88,7 @@ def page_lines(source: str) -> list[tuple[str, str, str]]:
         if tag in _CLOSED_BY_NEXT and open_ and open_[-1][0] == tag:
             open_.pop()
         role = open_[-1][1] if open_ else OTHER
-        names = " ".join(filter(None, (x for n in _NAMES.findall(m[4] or "") for x in n)))
+        names = " ".join(filter(None, (x for n in _NAMES.findall(m[5] or "") for x in n)))
         if role != TEMPLATE:
             header = role == OTHER and (tag == "header" or _HEADER_NAME.search(names))  # in an article it holds the headline
             named = tag not in ("html", "body", *_ARTICLE_TAGS) and (header or _TEMPLATE_NAME.search(names))

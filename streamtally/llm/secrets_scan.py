@@ -6,7 +6,8 @@ candidates: their alphabet is inferred, and three tests ask whether their symbol
 be drawn at random (chi-squared uniformity, runs around the middle, serial correlation).
 Strings are dismissed as not random by the Benjamini-Hochberg procedure among candidates
 of like length, so that short strings, on which the tests say little, don't cost long
-ones their power; what is not dismissed is reported.
+ones their power. What is not dismissed is reported, unless it reads as written words,
+names or paths: these are no evidence of a secret, whatever the tests say.
 """
 
 from __future__ import annotations
@@ -14,13 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.llm.spans import covered, let, matches
+
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-ENCODED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+ENCODED = r"(?<![A-Za-z0-9+/_\x00-])[A-Za-z0-9+/_-]{20,}+(?!\x00)"  # not next to a covered match
 #: Of encoded strings, only those of lower-case letters alone are taken for words untested; random ones may lack digits.
 CODED = r"[A-Z0-9]|[a-z][+/_-]+[a-z]"
+#: Words, names in camel case and short numbers, joined by hyphens, slashes and the like. Of random strings, about one in a thousand looks so.
+WRITTEN = (r"^(?:(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+[0-9]{0,4}+|[A-Z]++[0-9]{0,4}+|[0-9]{1,8}+)(?:[-_/+]++|$)|[-_/+]++)++$")
 #: Alphabets by which bytes are written, from the smallest; the first that holds all symbols counts.
 ALPHABETS = {
     "^[0-9a-f]+$": "0123456789abcdef",
@@ -33,24 +38,19 @@ FALSE_DISMISSALS = 0.01  # share of random strings tolerated among the dismissed
 _SPANS = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
-def pattern_spans(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0, needs: Column | None = None) -> Column:
-    """Matches of a pattern as (kind, start, end, value) in code points; value is the given group.
+def _fixed(text: Column) -> tuple[Column, Column]:
+    """Spans of the fixed patterns, and the text with these matches covered."""
+    patterns = [(ASSIGN, 1, 6, text.contains(":") | text.contains("=")), (ACCESS, 0, 20, text.contains("AKIA")), (HEX, 0, 24, None)]
+    spans, rest = [], text
+    for kind, (pattern, group, least, needs) in enumerate(patterns):
+        spans.append(_spans(F.filter(matches(text, pattern, group, needs=needs), lambda s: F.length(s.value) >= least), kind))
+        long_enough = lambda m: F.length(F.regexp_extract(m, pattern, group)) >= least
+        rest = let(rest, lambda t: covered(t, pattern, long_enough))
+    return F.concat(*spans), rest
 
-    needs is a cheaper condition that every text with a match fulfils. Offsets come from the lengths of the matches and of the pieces between them.
-    """
-    whole, value, between = (F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                             F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.split(text, pattern, -1))
-    steps = F.zip_with(F.zip_with(between, whole, lambda b, w: F.struct(F.length(b).alias("gap"), F.length(w).alias("size"))), value,
-                       lambda s, v: F.struct(s.gap.alias("gap"), s["size"].alias("size"), v.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
-    found = F.aggregate(
-        F.filter(steps, lambda s: s["size"].isNotNull()), start,
-        lambda acc, s: F.struct((acc["at"] + s.gap + s["size"]).alias("at"), F.concat(acc.found, F.array(F.struct(
-            F.lit(kind).alias("kind"), (acc["at"] + s.gap).alias("start"), (acc["at"] + s.gap + s["size"]).alias("end"),
-            s.value.alias("value")))).cast(_SPANS).alias("found")),
-        lambda acc: acc.found)
-    may = text.rlike(pattern) if needs is None else needs & text.rlike(pattern)
-    return F.when(may, F.filter(found, lambda s: F.length(s.value) >= least)).otherwise(F.array().cast(_SPANS))
+
+def _spans(found: Column, kind: int) -> Column:
+    return F.transform(found, lambda s: F.struct(F.lit(kind).alias("kind"), s.start.alias("start"), s.end.alias("end"), s.value.alias("value"))).cast(_SPANS)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -69,9 +69,9 @@ def randomness(value: Column) -> Column:
     n = F.length(value).cast("double")
     def tests(alphabet: Column) -> Column:
         k = F.length(alphabet).cast("double")
-        symbols = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.instr(alphabet, F.substring(value, i, F.lit(1))) - (k + 1) / 2)
-        repeats = F.aggregate(F.sequence(F.lit(1), F.length(value)), F.lit(0.0),
-                              lambda acc, i: acc + n - F.length(F.replace(value, F.substring(value, i, F.lit(1)), F.lit(""))))
+        signs = lambda text: F.regexp_extract_all(text, F.lit("."), F.lit(0))
+        symbols = F.transform(signs(value), lambda c: F.instr(alphabet, c) - (k + 1) / 2)
+        repeats = F.aggregate(signs(alphabet), F.lit(0.0), lambda acc, c: acc + F.pow(n - F.length(F.replace(value, c, F.lit(""))), F.lit(2)))
         share = 2 / (9 * (k - 1))
         uneven = (F.cbrt((k * repeats / n - n) / (k - 1)) - (1 - share)) / F.sqrt(share)
         def chain(x: Column) -> Column:
@@ -116,24 +116,21 @@ def find_secrets(docs: DataFrame, share: float = FALSE_DISMISSALS) -> DataFrame:
     end exclusive. Null and empty texts have none. Repeated rows are scanned each. An input
     column named secret_spans is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    fixed = F.concat(pattern_spans(text, ASSIGN, 0, group=1, least=6, needs=text.contains(":") | text.contains("=")),
-                     pattern_spans(text, ACCESS, 1, needs=text.contains("AKIA")), pattern_spans(text, HEX, 2))
-    coded = F.filter(pattern_spans(text, ENCODED, 3), lambda s: s.value.rlike(CODED) & s.value.rlike("[A-Za-z]"))
-    found = docs.withColumn("secret_spans", fixed).withColumn("_coded", coded)
-    free = F.filter("_coded", lambda s: ~F.exists("secret_spans", lambda b: (b.start < s.end) & (s.start < b.end)))
-    tested = F.transform(free, lambda s: F.struct(s.alias("span"), _length_band(s.value).alias("band"), randomness(s.value).alias("p")))
-    found = found.withColumn("_coded", F.when(F.size("_coded") > 0, tested))
-    bounds = _dismissal_bounds(found.select(F.explode("_coded").alias("c")).select("c.band", "c.p"), share)
+    fixed, rest = _fixed(F.coalesce("text", F.lit("")))
+    coded = lambda s: s.value.rlike(CODED) & s.value.rlike("[A-Za-z]") & ~s.value.rlike(WRITTEN)
+    others = _spans(F.filter(let(rest, lambda t: matches(t, ENCODED)), coded), 3)
+    tested = F.transform(others, lambda s: F.struct(s.alias("span"), _length_band(s.value).alias("band"), randomness(s.value).alias("p")))
+    found = docs.withColumn("secret_spans", F.struct(fixed.alias("fixed"), tested.alias("tested")))
+    bounds = _dismissal_bounds(found.select(F.explode("secret_spans.tested").alias("c")).select("c.band", "c.p"), share)
 
     def stays(c: Column) -> Column:
         limit = F.lit(0.0)
         for band, p in bounds.items():
             limit = F.when(c.band == band, p).otherwise(limit)
         return c.p > limit
-    more = F.coalesce(F.transform(F.filter("_coded", stays), lambda c: c.span), F.array().cast(_SPANS))
-    ordered = F.array_sort(F.transform(F.concat("secret_spans", more), lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"), s.value.alias("value"))))
-    return found.withColumn("secret_spans", F.transform(ordered, lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), s.value.alias("value")))).drop("_coded")
+    more = F.coalesce(F.transform(F.filter("secret_spans.tested", stays), lambda c: c.span), F.array().cast(_SPANS))
+    ordered = F.array_sort(F.transform(F.concat("secret_spans.fixed", more), lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"), s.value.alias("value"))))
+    return found.withColumn("secret_spans", F.transform(ordered, lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), s.value.alias("value"))))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:

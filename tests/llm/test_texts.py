@@ -140,3 +140,48 @@ def test_fingerprints_estimate_likeness(spark):
     both = fingerprints.sketches(fingerprints.pa.array([texts[0] + " . . . . " + texts[1]]))[0]
     assert fingerprints.containment(one, both) > 0.8 and len(set(fingerprints.merge(one, other)) & set(both)) > 110
     assert fingerprints.distinct_runs(one) == pytest.approx(len(runs(texts[0])), rel=0.3)
+
+
+def test_malformed_tags_leave_later_text():
+    # odd markup made up for the test; a page's paragraphs after it must stay
+    odd = ["<svg/>", '<svg viewBox="0 0 1 1"/>', '<a href="x"">link</a>', "<b title=it's>x</b>", "<p title=\"open>", "<select>", "<i a=b=c'd>", "<svg>", "< p>", "<p <b>",
+           "<title>", "<br/ >", '<img alt=">">', "<a =x>", "</>", "<noscript>", "<p a='\">"]
+    for tag in odd:
+        page = f"<html><body><article><p>before</p>{tag}<p>first after</p><div>second after</div></article></body></html>"
+        texts = [text for role, _, text in page_text.page_lines(page) if role == page_text.ARTICLE]
+        assert texts[0].startswith("before") and "second after" in texts[-1], tag
+        assert any("first after" in t for t in texts), tag
+
+
+def test_many_matches_and_written_words(spark):
+    import re
+    import time
+
+    hashes = " ".join(f"{i:032x}" for i in range(100_000))
+    phrases = ["The-Quick-Brown-Fox-Jumps", "src/main/java/example/KafkaStreaming", "some_long_function_name_2024", "https//example/2024/10/11/a-title-of-words"]
+    rows = [(1, hashes), *((10 + i, p) for i, p in enumerate(phrases)), (20, "key Zk8+fP2qX0vT7mLr9sWb4uYc1dNe6hGj"), (21, "x" * 40 + "9" * 300_000)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, _coded string")
+    began = time.time()
+    found = secrets_scan.find_secrets(docs)
+    assert found.columns == ["doc_id", "text", "_coded", "secret_spans"]
+    got = {r.doc_id: r.secret_spans for r in found.drop("text").collect()}
+    assert time.time() - began < 60
+    assert [(s.start, s.end) for s in got[1]] == [m.span() for m in re.finditer("[0-9a-f]{24,}", hashes)]
+    assert not any(got[10 + i] for i in range(len(phrases)))
+    assert [s.value[:4] for s in got[20]] == ["Zk8+"]
+
+
+def test_fixed_secret_patterns_equal_plain_ones(spark):
+    import random
+    import re
+
+    assign = re.compile(r"""(?a:([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Tt][Oo][Kk][Ee][Nn]))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    draw = random.Random(8)
+    signs = ["password", "ToKeN", "=", ":", '"', "'", " ", "abc", "AKIA", "Z9Z9Z9Z9", "0a1b2c3d", "é", "🙂", ".", "\n"]  # made-up pieces of credentials
+    texts = ["".join(draw.choices(signs, k=draw.randrange(1, 25))) for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for row in secrets_scan.find_secrets(docs).collect():
+        want = [(0, *m.span()) for m in assign.finditer(row.text) if len(m[2]) >= 6]
+        want += [(1, *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", row.text) if len(m[0]) >= 20]
+        want += [(2, *m.span()) for m in re.finditer("[0-9a-f]+", row.text) if len(m[0]) >= 24]
+        assert sorted((s.kind, s.start, s.end) for s in row.secret_spans if s.kind < 3) == sorted(want), row.text
