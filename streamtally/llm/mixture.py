@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -152,21 +153,22 @@ def mix_sources(docs: DataFrame, temper: float = TEMPER, seed: int = 0, kept_sha
     categories of their own. Texts without words carry no tokens and are never sampled.
     Rows that repeat in id and text share their decision. A column named mix is replaced.
     """
-    count = F.arrow_udf(words_and_topics, "n_tokens long, topic int")
-    counted = docs.withColumn("mix", count(F.coalesce("text", F.lit(""))))
+    measured = F.arrow_udf(words_and_topics, "n_tokens long, topic int")
+    counted = docs.withColumn("mix", measured(F.coalesce("text", F.lit(""))))
     cells = stored(counted.groupBy("source", "lang", F.col("mix.topic").alias("topic")).agg(F.sum("mix.n_tokens").alias("tokens")), "cells")
     weights = stored(rake(cells, tempered(cells, "source", temper), tempered(cells, "lang", temper), tempered(cells, "topic", temper)), "weights")
     scale = common_scale(weights, kept_share)
     total = cells.agg(F.sum("tokens")).first()[0] or 1
-    w = weights.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("_topic"), "weight").withColumnRenamed("weight", "_weight")
-    same = F.col("source").eqNullSafe(F.col("_source")) & F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("mix.topic") == F.col("_topic"))
-    weight = F.when(F.col("mix.n_tokens") > 0, F.coalesce("_weight", F.lit(0.0))).otherwise(0.0)
+    cell = next(name for name in (f"cell{i}" for i in count()) if name not in docs.columns)
+    w = weights.select(F.struct("source", "lang", "topic", "weight").alias(cell))
+    same = F.col("source").eqNullSafe(F.col(f"{cell}.source")) & F.col("lang").eqNullSafe(F.col(f"{cell}.lang")) & (F.col("mix.topic") == F.col(f"{cell}.topic"))
+    weight = F.when(F.col("mix.n_tokens") > 0, F.coalesce(f"{cell}.weight", F.lit(0.0))).otherwise(0.0)
     wanted = weight * scale
     probability = F.least(wanted, F.lit(1.0))
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return counted.join(w, same, "left").withColumn("mix", F.struct(
         F.col("mix.n_tokens").alias("n_tokens"), F.col("mix.topic").alias("topic"), (weight * total).alias("weight"),
-        wanted.alias("wanted"), probability.alias("probability"), (draw < probability).alias("sampled"))).drop("_source", "_lang", "_topic", "_weight")
+        wanted.alias("wanted"), probability.alias("probability"), (draw < probability).alias("sampled"))).drop(cell)
 
 
 def documents_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
