@@ -1,7 +1,9 @@
 """A training corpus from raw documents, in stages that each read what the last one wrote.
 
 Each stage is a function of (spark, docs, tables_dir) that returns a DataFrame. All but
-the last return the columns of documents; the last returns token ids.
+the last return the columns of documents, further ones of any name included; the last
+returns token ids. Null texts count as empty. Repeated rows are judged alike, and one of
+them stays. A null source or language is a category of its own. Empty tables pass through.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates, the first in the stored order."""
     # doc_id may repeat or be null; row numbers follow the partitions of a read, so they are written once
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    classes = ngram_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    classes = ngram_join.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
