@@ -1,20 +1,18 @@
-"""Language-model scores by context-tree weighting over the bytes of words.
-
-A text is modelled as its words, lower-cased (A-Z), each ended by a space, and one end
-mark. Every byte is coded as eight binary decisions. For each decision and each number
-of preceding bytes (none up to depth, back to the start of the word), a node counts zeros
-and ones over the whole training corpus; the probability of a decision mixes the
-Krichevsky-Trofimov estimates of all depths with the weights that context-tree weighting
-gives them. As contexts end at the word, a word's probability is computed once per task.
-
-Passages that documents share are coded as wholes: a line is either a repetition of one
-in the training corpus, drawn by its frequency, or spelled out byte by byte; the chance of
-a repetition is the Krichevsky-Trofimov estimate over the corpus. The division of a text
-into lines is taken as given.
-
-Counts of words and lines grow with the corpus and stay distributed: only the most frequent words
-are broadcast, up to a fixed number, and the rest are joined. The tree keeps the most
-frequent contexts up to a fixed number; rarer ones fall back on their shorter context.
+"""Language-model scores by context-tree weighting over the bytes of whole texts.
+
+A text is modelled as its bytes, A-Z lower-cased, and one end mark. Every byte is coded as
+eight binary decisions. For each decision and each number of preceding bytes from none to
+depth, a node counts zeros and ones over the whole training corpus; the probability of a
+decision mixes the Krichevsky-Trofimov estimates of all depths with the weights that
+context-tree weighting gives them. Contexts run across words and lines; before the start of
+a text they hold end marks. A context that training never met hands its weight to the
+longest one that it did.
+
+The tree is never in one place. An event is a byte with the depth bytes before it; the counts
+of all events are spread by the nearest bytes of their contexts, so that each task holds whole
+subtrees. Only the nodes above them, with contexts of at most two bytes, meet on the driver.
+The probabilities of the most frequent events and words are broadcast, up to a fixed number,
+and the texts' other events and words are joined: the numbers change no score.
 """
 
 from __future__ import annotations
@@ -22,52 +20,41 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.words import Words, find_words, hash_spans, slices
+from streamtally.llm.words import column_bytes, find_words, hash_spans, lower_case, slices
 from streamtally.llm.work import stored
 
-DEPTH = 5
-_SPACE, _END = 0x20, 0x0A
+DEPTH = 6
+_TOP = 2  # contexts up to this many bytes are weighed on the driver
+_END = 0xFF  # no UTF-8 text holds this byte
 _END_HASH = np.uint64(0x656E64)  # stands for the end mark among the word hashes
-_WORD, _EVENT, _LINE = 0, 1, 2
-
-
-def _shift(n: int) -> np.uint64:
-    return np.uint64(8 * n)
+_WORD, _EVENT, _ASKED = 0, 1, 2
+_PART_EVENTS = 1 << 19
 
 
 def _mask(n: int) -> np.uint64:
     return np.uint64((1 << 8 * n) - 1)
 
 
-def word_events(data: np.ndarray, start: np.ndarray, end: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What each byte of each word, and the space after it, is coded after.
-
-    Returns (word number, context length, context and byte as one integer), a row per byte.
-    """
-    size = end - start + 1
-    word = np.repeat(np.arange(len(start)), size)
-    at = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)  # place within the word
-    source = np.repeat(start, size) + at
-    last = at == size[word] - 1
-    byte = np.where(last, _SPACE, data[np.where(last, 0, source)] if len(data) else 0).astype(np.uint64)
-    length = np.minimum(at + 1, depth)  # the space before the word counts as context
-    gram = byte.copy()
-    for k in range(1, depth + 1):
-        before = np.full(len(word), _SPACE, np.uint64)
-        inner = at >= k
-        before[inner] = byte[np.flatnonzero(inner) - k]
-        gram |= np.where(k <= length, before << _shift(k), np.uint64(0))
-    return word, length, gram
-
-
-def line_cuts(words: Words) -> np.ndarray:
-    """Word numbers at which lines with at least one word begin, and the total at the end."""
-    breaks = np.searchsorted(words.start, np.flatnonzero(words.data == 10))
-    return np.unique(np.concatenate([words.first, breaks]))
+def byte_events(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte and end mark of the texts with the depth bytes before it, as one integer, and each text's first event."""
+    data, offsets = column_bytes(texts)
+    size = np.diff(offsets) + depth + 1  # end marks stand before and after each text
+    first = np.cumsum(size) - size
+    row = np.repeat(np.arange(len(size)), np.diff(offsets))
+    stream = np.full(size.sum(), _END, np.uint64)
+    stream[np.arange(len(data)) + (row + 1) * depth + row] = lower_case(data)
+    real = np.ones(len(stream), bool)
+    for k in range(depth):
+        real[first + k] = False
+    for k in (1, 2, 4):
+        stream[k:] |= stream[:-k] << np.uint64(8 * k)
+    return stream[real] & _mask(depth + 1), offsets[:-1] + np.arange(len(size))
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,18 +62,6 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys, np.bincount(at, counts, minlength=len(keys)).astype(np.int64)
 
 
-def all_depths(length: np.ndarray, gram: np.ndarray, count: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of every context of every length, as (length, context and byte) in one integer."""
-    keys, counts = [], []
-    gram_d, count_d = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for d in range(depth, -1, -1):
-        own = length == d
-        gram_d, count_d = _summed(np.concatenate([gram_d & _mask(d + 1), gram[own]]), np.concatenate([count_d, count[own]]))
-        keys.append(gram_d | (np.uint64(d) << _shift(7)))
-        counts.append(count_d)
-    return np.concatenate(keys), np.concatenate(counts)
-
-
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     shift = sum(np.log(x + k) for k in range(8))
     x = x + 8
@@ -98,82 +73,108 @@ def _block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-class ContextTree:
-    """Mixed probabilities of binary decisions, for each context length an ascending key array and the values."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, depth: int):
-        level = (keys >> _shift(7)).astype(int)
-        nodes = []
-        for d in range(depth + 1):
-            gram, n = keys[level == d] & _mask(7), counts[level == d]
-            context, byte = gram >> _shift(1), gram & np.uint64(255)
-            node, one = [], []
-            for bit in range(8):  # a node is a context and the bits already known, after a leading one
-                node.append(context << _shift(1) | np.uint64(1 << bit) | byte >> np.uint64(8 - bit))
-                one.append(byte >> np.uint64(7 - bit) & np.uint64(1))
-            key, at = np.unique(np.concatenate(node), return_inverse=True)
-            ones = np.bincount(at, np.tile(n, 8) * np.concatenate(one), minlength=len(key))
-            nodes.append((key, np.bincount(at, np.tile(n, 8), minlength=len(key)) - ones, ones))
-        stop: list[np.ndarray] = [np.zeros(0)] * (depth + 1)
-        parent: list[np.ndarray] = [np.zeros(0, int)] * (depth + 1)
-        below = None
-        for d in range(depth, -1, -1):
-            key, zeros, ones = nodes[d]
-            own = _block(zeros, ones)
-            leaf = np.full(len(key), d == depth)
-            if d:
-                leaf |= key >> _shift(d) == _SPACE  # nothing comes before the start of the word
-                parent[d] = np.searchsorted(nodes[d - 1][0], key & _mask(d))
-            if below is None:
-                weighted = own
-            else:
-                up, low = parent[d + 1], nodes[d + 1]
-                rest = [x - np.bincount(up, y, minlength=len(key)) for x, y in ((zeros, low[1]), (ones, low[2]))]
-                split = np.bincount(up, below, minlength=len(key)) + _block(*rest)  # contexts left out count as one
-                weighted = np.where(leaf, own, np.logaddexp(own, split) - np.log(2))
-            stop[d] = np.where(leaf, 1.0, np.exp(np.minimum(0, own - np.log(2) - weighted)))
-            below = weighted
-        self.levels = []
-        mixed, left = np.zeros(len(nodes[0][0])), np.ones(len(nodes[0][0]))
-        for d, (key, zeros, ones) in enumerate(nodes):
-            if d:
-                mixed, left = mixed[parent[d]], left[parent[d]]
-            one = (ones + 0.5) / (zeros + ones + 1)
-            self.levels.append((key, (mixed + left * one).astype(np.float32)))
-            mixed, left = mixed + left * stop[d] * one, left * (1 - stop[d])
-
-    def log10(self, length: np.ndarray, gram: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte after its context; the longest known context decides."""
-        total = np.zeros(len(gram))
-        byte = gram & np.uint64(255)
-        for bit in range(8):
-            known = np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
-            one = np.full(len(gram), 0.5)
-            open_ = np.arange(len(gram))
-            for d in range(len(self.levels) - 1, -1, -1):
-                key, value = self.levels[d]
-                if len(key) == 0:
-                    continue
-                ask = open_[length[open_] >= d]
-                want = (gram[ask] >> _shift(1) & _mask(d)) << _shift(1) | known[ask]
-                at = np.minimum(np.searchsorted(key, want), len(key) - 1)
-                hit = key[at] == want
-                one[ask[hit]] = value[at[hit]]
-                open_ = np.setdiff1d(open_, ask[hit], assume_unique=True)
-            total += np.log10(np.where(byte >> np.uint64(7 - bit) & np.uint64(1), one, 1 - one))
-        return total
+def decisions(event: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes of the events' eight decisions each, with counted zeros and ones.
+
+    A node is a context and the bits already known, after a leading one. Returns (nodes, zeros,
+    ones, node number of each decision, its bit), the events' first decisions before their second.
+    """
+    context, byte = event & ~np.uint64(255), event & np.uint64(255)
+    node = np.concatenate([context | np.uint64(1 << i) | byte >> np.uint64(8 - i) for i in range(8)])
+    bit = np.concatenate([byte >> np.uint64(7 - i) & np.uint64(1) for i in range(8)])
+    node, at = np.unique(node, return_inverse=True)
+    total, ones = (np.bincount(at, x, minlength=len(node)) for x in (np.tile(n, 8), np.tile(n, 8) * bit))
+    return node, total - ones, ones, at, bit
+
+
+def weigh(node, zeros, ones, below, depth: int, top: int):
+    """Weigh nodes of contexts of depth bytes, and all above them down to top bytes.
+
+    below is the log probability of the nodes' children, or None for leaves. Returns the levels,
+    shortest contexts first, and the sums (node, zeros, ones, below) for contexts one byte shorter.
+    """
+    levels = []
+    for d in range(depth, top - 1, -1):
+        own = _block(zeros, ones)
+        if below is None:
+            weight, stop = own, np.ones(len(node))
+        else:
+            weight = np.logaddexp(own, below) - np.log(2)
+            stop = np.exp(np.minimum(0, own - np.log(2) - weight))
+        up, at = np.unique(node & _mask(d), return_inverse=True)
+        levels.append((zeros + ones, ones, stop, at))
+        node, (zeros, ones, below) = up, (np.bincount(at, x, minlength=len(up)) for x in (zeros, ones, weight))
+    return levels[::-1], (node, zeros, ones, below)
+
+
+def mix_down(levels, mixed: np.ndarray, left: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Carry the mixed probability of a one, the weight left and the last estimate from shorter to longer contexts."""
+    for total, ones, stop, at in levels:
+        last = np.where(total > 0, (ones + 0.5) / (total + 1), last[at])
+        mixed, left = mixed[at] + left[at] * stop * last, left[at] * (1 - stop)
+    return mixed, left, last
+
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Events, training counts and uses of a whole part; None if it is empty."""
+    table = [b for b in batches if b.num_rows]
+    if not table:
+        return None
+    table = pa.Table.from_batches(table)
+    return table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), table["uses"].to_numpy()
+
+
+def _subtree_sums(depth: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = _whole(batches)
+        if part:
+            node, zeros, ones, _, _ = decisions(*part[:2])
+            _, (node, *sums) = weigh(node, zeros, ones, None, depth, _TOP + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), *map(pa.array, sums)], ["node", "zeros", "ones", "below"])
+    return run
+
+
+def _event_scores(depth: int, top):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = _whole(batches)
+        if part:
+            event, n, uses = part
+            node, zeros, ones, at, bit = decisions(event, n)
+            levels, (above, *_) = weigh(node, zeros, ones, None, depth, _TOP + 1)
+            known, *state = top.value
+            place = np.searchsorted(known, above)
+            one = mix_down(levels, *(x[place] for x in state))[0][at]
+            score = np.log10(np.where(bit == 1, one, 1 - one)).reshape(8, -1).sum(axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(event.view(np.int64)), pa.array(uses), pa.array(score)], ["event", "uses", "score"])
+    return run
+
+
+def score_events(events: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Log10 probability of every event (key, n in training, uses) under the tree of all training counts; depth is 3 to 7."""
+    spark = events.sparkSession
+    near = F.shiftright("key", 8).bitwiseAND((1 << 8 * (_TOP + 1)) - 1)
+    parts = events.select("key", "n", "uses").repartition(events.count() // _PART_EVENTS + 1, near)
+    sums = parts.mapInArrow(_subtree_sums(depth), "node long, zeros double, ones double, below double")
+    sums = sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).orderBy("node").toArrow()
+    node, *rest = (sums[c].to_numpy() for c in ("node", "zeros", "ones", "below"))
+    levels, _ = weigh(node.view(np.uint64), *rest, _TOP, 0)
+    top = spark.sparkContext.broadcast((node.view(np.uint64), *mix_down(levels, np.zeros(1), np.ones(1), np.full(1, 0.5))))
+    return parts.mapInArrow(_event_scores(depth, top), "event long, uses long, score double")
 
 
 def _count(depth: int, most: int = 1 << 20):
-    """Counts of words and of contexts in the training texts of a task, summed before they leave it."""
+    """Counts of words and events in the texts of a task, summed before they leave it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {kind: (np.zeros(0, np.uint64), np.zeros(0, np.int64)) for kind in (_WORD, _EVENT, _LINE)}
+        held = {kind: (np.zeros(0, np.uint64), np.zeros(0, np.int64)) for kind in (_WORD, _EVENT, _ASKED)}
 
-        def add(kind: int, keys: np.ndarray, counts: np.ndarray) -> None:
+        def add(kind: int, keys: np.ndarray) -> None:
+            keys, counts = np.unique(keys, return_counts=True)
             held[kind] = _summed(np.concatenate([held[kind][0], keys]), np.concatenate([held[kind][1], counts]))
 
-        def flush() -> Iterator[pa.RecordBatch]:
+        def flush(least: int) -> Iterator[pa.RecordBatch]:
             for kind, (keys, counts) in held.items():
+                if len(keys) <= least:
+                    continue
                 for a in range(0, len(keys), 1 << 16):
                     k = keys[a : a + (1 << 16)].view(np.int64)
                     yield pa.RecordBatch.from_arrays(
@@ -181,130 +182,105 @@ def _count(depth: int, most: int = 1 << 20):
                 held[kind] = keys[:0], counts[:0]
 
         for batch in slices(batches, "text", 4 << 20):
-            words = find_words(batch["text"], lower=True)
-            every = hash_spans(words.data, words.start, words.end)
-            cuts = line_cuts(words)
-            lines = hash_spans(every, cuts[:-1], cuts[1:])
-            add(_LINE, lines, np.ones(len(lines), np.int64))
-            hashes, first, count = np.unique(every, return_index=True, return_counts=True)
-            ends = np.array([batch.num_rows])
-            add(_WORD, np.append(hashes, _END_HASH), np.append(count, ends))
-            word, length, gram = word_events(words.data, words.start[first], words.end[first], depth)
-            gram, n = _summed(gram | length.astype(np.uint64) << _shift(7), count[word])
-            end = np.uint64(_SPACE << 8 | _END | 1 << 56)
-            gram, n = np.append(gram, end), np.append(n, ends)
-            add(_EVENT, *all_depths((gram >> _shift(7)).astype(int), gram & _mask(7), n, depth))
-            if max(len(keys) for keys, _ in held.values()) > most:
-                yield from flush()
-        yield from flush()
+            asked = batch["held_out"]
+            add(_ASKED, byte_events(batch["text"].filter(asked), depth)[0])
+            texts = batch["text"].filter(pc.invert(asked))
+            add(_EVENT, byte_events(texts, depth)[0])
+            words = find_words(texts, lower=True)
+            add(_WORD, np.append(hash_spans(words.data, words.start, words.end), np.full(len(texts), _END_HASH)))
+            yield from flush(most)
+        yield from flush(0)
     return run
 
 
-def _score(tree, head, total: int, distinct: int):
-    """Score every text; words that are not among the frequent ones are listed for the join."""
+def _score(events, head, depth: int, total: int, distinct: int):
+    """Score every text; words and events that are not among the frequent ones are listed for the joins."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, counts), model = head.value, tree.value
-        at_end = float(model.log10(np.array([1]), np.array([_SPACE << 8 | _END], np.uint64))[0])
+        (known, counts), (frequent_event, event_score) = head.value, events.value
+
+        def listed(keys: np.ndarray, out: np.ndarray, first: np.ndarray) -> pa.Array:
+            before = np.concatenate([[0], np.cumsum(out)])
+            return pa.ListArray.from_arrays(pa.array(before[first].astype(np.int32)), pa.array(keys[out].view(np.int64)))
+
         for batch in slices(batches, "text", 2 << 20):
+            event, first = byte_events(batch["text"], depth)
+            at = frequent_event.get_indexer(event)
+            coded = np.add.reduceat(np.where(at < 0, 0.0, event_score[at]), first)
+            first = np.append(first, len(event))
+            unknown = listed(event, at < 0, first)
             words = find_words(batch["text"], lower=True)
             every = hash_spans(words.data, words.start, words.end)
-            hashes, first, at = np.unique(every, return_index=True, return_inverse=True)
-            word, length, gram = word_events(words.data, words.start[first], words.end[first], len(model.levels) - 1)
-            event, back = np.unique(gram | length.astype(np.uint64) << _shift(7), return_inverse=True)
-            coded = np.bincount(word, model.log10((event >> _shift(7)).astype(int), event & _mask(7))[back], minlength=len(hashes))
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            frequent = known[place] == hashes
-            base = np.where(frequent, np.log10((counts[place] + 0.1) / (total + 0.1 * (distinct + 1))), 0.0)
-            row, rows = words.row, batch.num_rows
-            cuts = line_cuts(words)
-            spelled = np.add.reduceat(coded[at], cuts[:-1]) if len(at) else np.zeros(0)
-            line_bounds = pa.array(np.searchsorted(cuts, words.first).astype(np.int32))
-            rare = ~frequent[at]
-            bounds = np.concatenate([[0], np.cumsum(np.bincount(row[rare], minlength=rows))]).astype(np.int32)
+            place = known.get_indexer(every)
+            seen = place >= 0
+            base = np.where(seen, np.log10((counts[place] + 0.1) / (total + 0.1 * (distinct + 1))), 0.0)
             yield pa.RecordBatch.from_arrays([
                 batch["row"], batch["doc_id"], batch["held_out"], pa.array(np.diff(words.first) + 1),
-                pa.array(np.bincount(row, frequent[at], minlength=rows).astype(np.int64)),
-                pa.array(np.bincount(row, base[at], minlength=rows)),
-                pa.array(np.bincount(row, coded[at], minlength=rows) + at_end),
-                pa.array(np.bincount(row, (words.end - words.start) + 1, minlength=rows).astype(np.int64) + 1),
-                pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes[at[rare]].view(np.int64))),
-                pa.ListArray.from_arrays(line_bounds, pa.array(hash_spans(every, cuts[:-1], cuts[1:]).view(np.int64))),
-                pa.ListArray.from_arrays(line_bounds, pa.array(spelled)),
-            ], ["row", "doc_id", "held_out", "n_tokens", "n_frequent", "base", "score", "n_bytes", "rare", "line", "spelled"])
+                pa.array(np.bincount(words.row, seen, minlength=batch.num_rows).astype(np.int64)),
+                pa.array(np.bincount(words.row, base, minlength=batch.num_rows)),
+                pa.array(coded), pa.array(np.diff(first)), listed(every, ~seen, words.first), unknown,
+            ], ["row", "doc_id", "held_out", "n_tokens", "n_frequent", "base", "score", "n_bytes", "rare", "unknown"])
     return run
 
 
-def _cut(sizes: DataFrame, most: int) -> int:
-    """The least count (a power of 2 to a quarter) so that rows of sizes (n, rows) from it on hold at most so many rows."""
-    step = F.floor(4 * F.log2("n"))
-    kept, cut = 0, None
-    for r in sizes.groupBy(step.alias("step")).agg(F.sum("rows").alias("rows")).orderBy(F.desc("step")).collect():
+def _most_frequent(table: DataFrame, key: str, n: str, value: str, most: int) -> tuple[pd.Index, np.ndarray]:
+    """Keys and values of the rows with the highest n, at most so many: all above a power of 2 to a quarter."""
+    step = F.floor(4 * F.log2(n))
+    kept, least = 0, None
+    for r in table.groupBy(step.alias("step")).agg(F.count("*").alias("rows")).orderBy(F.desc("step")).collect():
         kept += r.rows
         if kept > most:
-            return int(np.ceil(2 ** ((r.step + 1) / 4))) if cut is None else cut
-        cut = int(np.ceil(2 ** (r.step / 4)))
-    return 0
+            break
+        least = r.step
+    top = table.where(step >= least if least is not None else F.lit(False)).select(key, value).toArrow()
+    if top.num_rows == 0:  # one key that no text holds keeps lookups valid
+        return pd.Index(np.array([_END_HASH])), np.zeros(1)
+    return pd.Index(top[key].to_numpy().view(np.uint64)), top[value].to_numpy()
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, depth: int = DEPTH, frequent_words: int = 1 << 20, contexts: int = 1 << 20
+    docs: DataFrame, held_out: Column, depth: int = DEPTH, frequent_words: int = 1 << 20, frequent_events: int = 1 << 21
 ) -> DataFrame:
     """Score every row of docs (doc_id, text) with a model of all rows that held_out does not mark.
 
     Returns doc_id, held_out, n_tokens (words and one end mark), n_known (tokens seen in training),
-    train_tokens, base_score (log10 probability under smoothed token frequencies), score
-    (log10 probability under the byte model) and bits_per_byte. Null texts are empty: only
-    the end mark is scored. A line of a
-    training text counts as a repetition only if it occurs elsewhere too. Repeated rows are scored each. Without training texts every
-    decision has probability one half. Other columns are not read. frequent_words and
-    contexts bound what is broadcast, not what is counted.
+    train_tokens, base_score (log10 probability under smoothed token frequencies), score (log10
+    probability of the text's bytes and end mark under the context tree) and bits_per_byte. Null
+    texts are empty: only the end mark is scored. Repeated rows are scored each. Without training
+    texts every decision has probability one half. Other columns are not read. frequent_words and
+    frequent_events bound what is broadcast, not what is counted or scored.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = stored(docs.where("not held_out").select("text").mapInArrow(_count(depth), "kind byte, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
+    counts = stored(
+        docs.select("text", "held_out").mapInArrow(_count(depth), "kind byte, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
     words = counts.where(F.col("kind") == _WORD).select(F.col("key").alias("word"), "n")
-    events = counts.where(F.col("kind") == _EVENT).select("key", "n", F.shiftright("key", 8).alias("context"))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    cut = _cut(words.select("n", F.lit(1).alias("rows")), frequent_words)
-    top = words.where(F.col("n") >= cut).toArrow()
-    known = top["word"].to_numpy().view(np.uint64)
-    order = np.argsort(known)
-    known, seen = (known[order], top["n"].to_numpy()[order]) if len(order) else (np.array([_END_HASH]), np.zeros(1, np.int64))
-
-    sizes = events.groupBy("context").agg(F.sum("n").alias("n"), F.count("*").alias("rows"))
-    least = _cut(sizes, contexts)
-    kept = (events.join(sizes.where(F.col("n") >= least).select("context"), "context") if least else events).select("key", "n").toArrow()
-    tree = ContextTree(kept["key"].to_numpy().view(np.uint64), kept["n"].to_numpy(), depth)
+    total, distinct, end = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == int(_END_HASH), F.col("n"))), F.lit(0))).first()
+    trained = F.when(F.col("kind") == _EVENT, F.col("n")).otherwise(0)
+    events = counts.where(F.col("kind") != _WORD).groupBy("key").agg(F.sum(trained).alias("n"), F.sum("n").alias("uses"))
+    events = stored(score_events(events, depth), "events")
 
-    share = spark.sparkContext.broadcast
+    share = docs.sparkSession.sparkContext.broadcast
     scored = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text").mapInArrow(
-            _score(share(tree), share((known, seen)), total, distinct),
+            _score(share(_most_frequent(events, "event", "uses", "score", frequent_events)),
+                   share(_most_frequent(words, "word", "n", "n", frequent_words)), depth, total, distinct),
             "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, base double, score double, n_bytes long, rare array<long>,"
-            " line array<long>, spelled array<double>"), "scored")
-    end = words.where(F.col("word") == int(_END_HASH)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    smooth = F.lit(total + 0.1 * (distinct + 1))
+            " unknown array<long>"), "scored")
+    smooth = total + 0.1 * (distinct + 1)
     rare = (
-        scored.select("row", F.explode("rare").alias("word")).join(words.where(F.col("n") < cut), "word", "left")
+        scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
         .groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / smooth)).alias("rare_base"))
     )
-    lines = counts.where(F.col("kind") == _LINE).select(F.col("key").alias("line"), "n")
-    n_lines, distinct_lines = lines.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    own = F.when(F.col("held_out"), 0).otherwise(1)
-    again = (n_lines - distinct_lines + 0.5) / (n_lines + 1)  # chance that a line repeats another
-    spell, repeat = F.lit(float(np.log10(1 - again))), F.log10((F.col("n") - own) * again / max(n_lines, 1)) - F.col("spelled")
-    both = F.greatest(spell, repeat) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(spell - repeat)))
-    repeated = (
-        scored.select("row", "held_out", F.explode(F.arrays_zip("line", "spelled")).alias("x")).select("row", "held_out", "x.line", "x.spelled")
-        .join(lines, "line", "left").groupBy("row").agg(F.sum(F.coalesce(both, spell)).alias("saved"))
+    unknown = (
+        scored.select("row", F.explode("unknown").alias("event")).join(events.select("event", F.col("score").alias("s")), "event")
+        .groupBy("row").agg(F.sum("s").alias("rest"))
     )
-    score = F.col("score") + F.coalesce("saved", F.lit(0.0))
-    return scored.join(rare, "row", "left").join(repeated, "row", "left").select(
+    score = F.col("score") + F.coalesce("rest", F.lit(0.0))
+    return scored.join(rare, "row", "left").join(unknown, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(end > 0)).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + float(np.log10((end + 0.1) / (total + 0.1 * (distinct + 1))))).alias("base_score"),
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + float(np.log10((end + 0.1) / smooth))).alias("base_score"),
         score.alias("score"), (-score * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
 
 

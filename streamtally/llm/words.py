@@ -51,11 +51,16 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z turned into a-z; other letters stay."""
+    return _LOWER[data]
+
+
 def find_words(column: pa.Array, lower: bool = False) -> Words:
     """All words of a text column; lower turns A-Z into a-z and leaves other letters."""
     data, offsets = column_bytes(column)
     if lower:
-        data = _LOWER[data]
+        data = lower_case(data)
     solid = ~SPACE[data]
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1]

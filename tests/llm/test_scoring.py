@@ -35,15 +35,72 @@ def test_base_score_and_known_tokens(spark, frequent):
         assert got[i].score < 0 and got[i].held_out == (i % 3 == 0)
 
 
-def test_byte_probabilities_sum_to_one():
-    text = pa.array(["abab abba baab cab"])
-    words = byte_contexts.find_words(text)
-    word, length, gram = byte_contexts.word_events(words.data, words.start, words.end, 3)
-    keys, counts = byte_contexts.all_depths(length, gram, np.ones(len(gram), np.int64), 3)
-    tree = byte_contexts.ContextTree(keys, counts, 3)
-    for context, size in ((0x20, 1), (0x2061, 2), (0x616261, 3), (0x7A7A7A, 3)):
-        every = np.array([context << 8 | b for b in range(256)], np.uint64)
-        assert (10 ** tree.log10(np.full(256, size), every)).sum() == pytest.approx(1, abs=1e-5)
+def _tree_probability(seen: list[tuple[bytes, int]], context: bytes, byte: int) -> float:
+    """Probability of a byte by context-tree weighting, computed node by node from the definition."""
+    def estimate(zeros, ones):
+        return math.exp(math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1)) / math.pi
+
+    def counts(suffix, known, i):
+        bits = [b >> 7 - i & 1 for c, b in seen if c.endswith(suffix) and b >> 8 - i == known]
+        return bits.count(0), bits.count(1)
+
+    def weighted(suffix, known, i):
+        own = estimate(*counts(suffix, known, i))
+        if len(suffix) == len(context):
+            return own
+        longer = {c[-len(suffix) - 1 :] for c, _ in seen if c.endswith(suffix)}
+        return own / 2 + math.prod(weighted(s, known, i) for s in longer) / 2
+
+    result = 1.0
+    for i in range(8):
+        one, left, last = 0.0, 1.0, 0.5
+        for d in range(len(context) + 1):
+            suffix = context[len(context) - d :]
+            zeros, ones = counts(suffix, byte >> 8 - i, i)
+            last = (ones + 0.5) / (zeros + ones + 1) if zeros + ones else last
+            stop = 1.0 if d == len(context) else estimate(zeros, ones) / 2 / weighted(suffix, byte >> 8 - i, i)
+            one, left = one + left * stop * last, left * (1 - stop)
+        result *= one if byte >> 7 - i & 1 else 1 - one
+    return result
+
+
+@pytest.mark.parametrize("frequent", [1 << 21, 3])
+def test_scores_follow_the_definition_of_the_tree(spark, frequent):
+    texts = ["abab Abba", "baab cab", None, "é b\nab", "cabab", "zz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in byte_contexts.score_texts(docs, F.col("doc_id") >= 4, depth=4, frequent_events=frequent).collect()}
+    pairs = {}
+    for i, text in enumerate(texts):
+        data = b"\xff" * 4 + (text or "").lower().encode() + b"\xff"
+        pairs[i] = [(data[k - 4 : k], data[k]) for k in range(4, len(data))]
+    seen = [x for i in range(4) for x in pairs[i]]
+    for i in pairs:
+        want = sum(math.log10(_tree_probability(seen, *x)) for x in pairs[i])
+        assert got[i].score == pytest.approx(want, rel=1e-6)
+        assert got[i].bits_per_byte == pytest.approx(-want * math.log2(10) / len(pairs[i]))
+
+
+def test_byte_probabilities_sum_to_one(spark):
+    seen, _ = byte_contexts.byte_events(pa.array(["abab abba baab cab"]), 4)
+    keys, counts = np.unique(seen, return_counts=True)
+    known = dict(zip(keys.tolist(), counts.tolist()))
+    asked = [int.from_bytes(context) << 8 | b for context in (b"abab", b"\xff\xff\xffa", b"zzzz") for b in range(256)]
+    rows = [(k, known.get(k, 0), 1) for k in known.keys() | set(asked)]
+    scores = {r.event: r.score for r in byte_contexts.score_events(spark.createDataFrame(rows, "key long, n long, uses long"), 4).collect()}
+    for a in range(0, len(asked), 256):
+        assert sum(10 ** scores[k] for k in asked[a : a + 256]) == pytest.approx(1)
+
+
+def test_word_order_counts(spark):
+    rng = random.Random(3)
+    names = ["w%s" % (chr(97 + k) * 2) for k in range(20)]
+    texts = [" ".join(names[(a + k) % 20] for k in range(30)) for a in (rng.randrange(20) for _ in range(50))]
+    shuffled = texts[0].split()
+    rng.shuffle(shuffled)
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0], " ".join(shuffled)])), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in byte_contexts.score_texts(docs, F.col("doc_id") >= 50).collect()}
+    assert got[50] > got[51] + 10
+    assert byte_contexts.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
 def test_marginals_match_brute_force():
