@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 from streamtally.llm.words import column_bytes, find_words, hash_spans, lower_case, slices
 from streamtally.llm.work import stored
 
-DEPTH = 6
+DEPTH = 5
 _TOP = 2  # contexts up to this many bytes are weighed on the driver
 _END = 0xFF  # no UTF-8 text holds this byte
 _END_HASH = np.uint64(0x656E64)  # stands for the end mark among the word hashes
-_WORD, _EVENT, _ASKED = 0, 1, 2
-_PART_EVENTS = 1 << 19
+_WORD, _EVENT = 0, 1
+_PART_EVENTS = 1 << 17
 
 
 def _mask(n: int) -> np.uint64:
@@ -57,9 +57,13 @@ def byte_events(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return stream[real] & _mask(depth + 1), offsets[:-1] + np.arange(len(size))
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(at, counts, minlength=len(keys)).astype(np.int64)
+def _summed(tables: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Tables of ascending keys and their counts as one."""
+    keys, *counts = (np.concatenate(column) for column in zip(*tables))
+    order = np.argsort(keys, kind="stable")  # merges the ascending runs
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in counts)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -162,34 +166,37 @@ def score_events(events: DataFrame, depth: int = DEPTH) -> DataFrame:
     return parts.mapInArrow(_event_scores(depth, top), "event long, uses long, score double")
 
 
-def _count(depth: int, most: int = 1 << 20):
-    """Counts of words and events in the texts of a task, summed before they leave it."""
+def _count(depth: int, merge: int = 1 << 20, most: int = 1 << 21):
+    """Words and events in the texts of a task with their training counts and uses, summed before they leave it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {kind: (np.zeros(0, np.uint64), np.zeros(0, np.int64)) for kind in (_WORD, _EVENT, _ASKED)}
-
-        def add(kind: int, keys: np.ndarray) -> None:
-            keys, counts = np.unique(keys, return_counts=True)
-            held[kind] = _summed(np.concatenate([held[kind][0], keys]), np.concatenate([held[kind][1], counts]))
-
-        def flush(least: int) -> Iterator[pa.RecordBatch]:
-            for kind, (keys, counts) in held.items():
-                if len(keys) <= least:
-                    continue
-                for a in range(0, len(keys), 1 << 16):
-                    k = keys[a : a + (1 << 16)].view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(k), kind, np.int8)), pa.array(k), pa.array(counts[a : a + (1 << 16)])], ["kind", "key", "n"])
-                held[kind] = keys[:0], counts[:0]
-
-        for batch in slices(batches, "text", 4 << 20):
+        held: dict[int, list] = {_WORD: [], _EVENT: []}  # the merged table first, then those of single slices
+
+        def add(kind: int, keys: np.ndarray, trains: bool) -> None:
+            keys, uses = np.unique(keys, return_counts=True)
+            held[kind].append((keys, uses * trains, uses))
+            if sum(len(t[0]) for t in held[kind][1:]) > merge:
+                held[kind] = [_summed(held[kind])]
+
+        def flush(kind: int) -> Iterator[pa.RecordBatch]:
+            keys, n, uses = _summed(held[kind])
+            held[kind] = []
+            for a in range(0, len(keys), 1 << 16):
+                part = [pa.array(x[a : a + (1 << 16)]) for x in (keys.view(np.int64), n, uses)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), kind, np.int8)), *part], ["kind", "key", "n", "uses"])
+
+        for batch in slices(batches, "text", 2 << 20):
             asked = batch["held_out"]
-            add(_ASKED, byte_events(batch["text"].filter(asked), depth)[0])
+            add(_EVENT, byte_events(batch["text"].filter(asked), depth)[0], False)
             texts = batch["text"].filter(pc.invert(asked))
-            add(_EVENT, byte_events(texts, depth)[0])
+            add(_EVENT, byte_events(texts, depth)[0], True)
             words = find_words(texts, lower=True)
-            add(_WORD, np.append(hash_spans(words.data, words.start, words.end), np.full(len(texts), _END_HASH)))
-            yield from flush(most)
-        yield from flush(0)
+            add(_WORD, np.append(hash_spans(words.data, words.start, words.end), np.full(len(texts), _END_HASH)), True)
+            for kind in held:
+                if len(held[kind][0][0]) > most:
+                    yield from flush(kind)
+        for kind in held:
+            if held[kind]:
+                yield from flush(kind)
     return run
 
 
@@ -238,7 +245,7 @@ def _most_frequent(table: DataFrame, key: str, n: str, value: str, most: int) ->
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, depth: int = DEPTH, frequent_words: int = 1 << 20, frequent_events: int = 1 << 21
+    docs: DataFrame, held_out: Column, depth: int = DEPTH, frequent_words: int = 1 << 20, frequent_events: int = 1 << 20
 ) -> DataFrame:
     """Score every row of docs (doc_id, text) with a model of all rows that held_out does not mark.
 
@@ -251,13 +258,12 @@ def score_texts(
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = stored(
-        docs.select("text", "held_out").mapInArrow(_count(depth), "kind byte, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
+        docs.select("text", "held_out").mapInArrow(_count(depth), "kind byte, key long, n long, uses long")
+        .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "counts")
     words = counts.where(F.col("kind") == _WORD).select(F.col("key").alias("word"), "n")
     total, distinct, end = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == int(_END_HASH), F.col("n"))), F.lit(0))).first()
-    trained = F.when(F.col("kind") == _EVENT, F.col("n")).otherwise(0)
-    events = counts.where(F.col("kind") != _WORD).groupBy("key").agg(F.sum(trained).alias("n"), F.sum("n").alias("uses"))
-    events = stored(score_events(events, depth), "events")
+    events = stored(score_events(counts.where(F.col("kind") == _EVENT), depth), "events")
 
     share = docs.sparkSession.sparkContext.broadcast
     scored = stored(
