@@ -46,12 +46,14 @@ def byte_events(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = column_bytes(texts)
     size = np.diff(offsets) + depth + 1  # end marks stand before and after each text
     first = np.cumsum(size) - size
-    row = np.repeat(np.arange(len(size)), np.diff(offsets))
-    stream = np.full(size.sum(), _END, np.uint64)
-    stream[np.arange(len(data)) + (row + 1) * depth + row] = lower_case(data)
-    real = np.ones(len(stream), bool)
+    real = np.ones(size.sum(), bool)
     for k in range(depth):
         real[first + k] = False
+    inner = real.copy()
+    inner[first + size - 1] = False
+    stream = np.full(len(real), _END, np.uint8)
+    stream[inner] = lower_case(data)
+    stream = stream.astype(np.uint64)
     for k in (1, 2, 4):
         stream[k:] |= stream[:-k] << np.uint64(8 * k)
     return stream[real] & _mask(depth + 1), offsets[:-1] + np.arange(len(size))
@@ -166,7 +168,7 @@ def score_events(events: DataFrame, depth: int = DEPTH) -> DataFrame:
     return parts.mapInArrow(_event_scores(depth, top), "event long, uses long, score double")
 
 
-def _count(depth: int, merge: int = 1 << 20, most: int = 1 << 21):
+def _count(depth: int, merge: int = 1 << 19, most: int = 1 << 21):
     """Words and events in the texts of a task with their training counts and uses, summed before they leave it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {_WORD: [], _EVENT: []}  # the merged table first, then those of single slices
@@ -184,7 +186,7 @@ def _count(depth: int, merge: int = 1 << 20, most: int = 1 << 21):
                 part = [pa.array(x[a : a + (1 << 16)]) for x in (keys.view(np.int64), n, uses)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), kind, np.int8)), *part], ["kind", "key", "n", "uses"])
 
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             asked = batch["held_out"]
             add(_EVENT, byte_events(batch["text"].filter(asked), depth)[0], False)
             texts = batch["text"].filter(pc.invert(asked))
@@ -209,7 +211,7 @@ def _score(events, head, depth: int, total: int, distinct: int):
             before = np.concatenate([[0], np.cumsum(out)])
             return pa.ListArray.from_arrays(pa.array(before[first].astype(np.int32)), pa.array(keys[out].view(np.int64)))
 
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             event, first = byte_events(batch["text"], depth)
             at = frequent_event.get_indexer(event)
             coded = np.add.reduceat(np.where(at < 0, 0.0, event_score[at]), first)
