@@ -117,8 +117,8 @@ def _bands(n: int):
                 else:
                     bands.append(np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "node", "bands"])
+                [batch["doc_id"], batch["digest"], pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "digest", "node", "bands"])
     return run
 
 
@@ -177,16 +177,19 @@ def near_duplicates(
     is given up unverified.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    rows = stored(docs.mapInArrow(_bands(n), "doc_id long, node long, bands array<long>"), "bands")
+    docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    rows = stored(docs.mapInArrow(_bands(n), "doc_id long, digest long, node long, bands array<long>"), "bands")
     band = rows.select("node", F.explode("bands").alias("band"))
     shared = band.groupBy("band").agg(F.min("node").alias("v"), F.max("node").alias("last")).where("v <> last")
     found = stored(components(band.join(shared.select("band", "v"), "band").select(F.col("node").alias("u"), "v")), "candidates")
-    nodes = rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
+    nodes = rows.groupBy("node").agg(
+        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("sample"))
     size = found.groupBy("root").agg(F.count("*").alias("size"))
     members = stored(found.join(nodes, "node").join(size, "root").withColumnRenamed("root", "component"), "members")
     # members grow with the corpus, so they are never broadcast, however few they are
-    sets = docs.join(members.hint("merge"), docs.doc_id.eqNullSafe(members.doc_id)).select(
+    # a node's text is fetched by id and digest, as many rows can share an id or have none
+    wanted = members.select("component", "size", "node", "copies", F.col("sample.doc_id").alias("id"), F.col("sample.digest").alias("wanted"))
+    sets = docs.join(wanted.hint("merge"), docs.doc_id.eqNullSafe(F.col("id")) & (F.col("digest") == F.col("wanted"))).select(
         "component", "size", "node", "copies", "text").mapInArrow(
         _sets(n), "component long, size long, node long, copies long, shingles binary")
     groups = max(1, members.count() // block_rows)

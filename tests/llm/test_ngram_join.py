@@ -52,6 +52,13 @@ def test_odd_rows(spark):
     assert got == [(0, 0, 0), (0, 1, 2), (1, 1, 0), (1, 1, 2), (1, 1, 2)]
 
 
+def test_rows_without_ids_link_by_text(spark):
+    words = [" ".join(f"t{i}w{k}" for k in range(30)) for i in range(60)]
+    rows = [(None, t) for w in words for t in (w, w + " end")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.class_id, r.n_links) for r in got] == [(None, None, 1)] * 120
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "u long, v long")
     assert {(r.node, r.root) for r in components(edges).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
