@@ -153,6 +153,6 @@ def _listed(spans: Column) -> Column:
 def documents_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts of the fixed patterns, a digest of their spans, and all spans."""
     found = find_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")).select("doc_id", "secret_spans")
-    counts = [F.size(F.filter("secret_spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    count = lambda kind: F.size(F.filter("secret_spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{KINDS[kind]}")
     fixed = F.filter("secret_spans", lambda s: s.kind < 3)
-    return found.select("doc_id", *counts, F.sha2(_listed(fixed), 256).alias("base_sha256"), _listed(F.col("secret_spans")).alias("spans"))
+    return found.select("doc_id", *map(count, range(3)), F.sha2(_listed(fixed), 256).alias("base_sha256"), _listed(F.col("secret_spans")).alias("spans"))

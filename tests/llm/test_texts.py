@@ -153,6 +153,14 @@ def test_malformed_tags_leave_later_text():
         assert any("first after" in t for t in texts), tag
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    access, digest = "AKIA" + "Z9" * 10, "0a" * 12  # made-up credentials
+    rows = [(1, f"token = {digest} password: hunter22"), (2, f"{access} {access} {digest}"), (3, f"{digest} " * 3), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in secrets_scan.documents_secrets(spark, str(tmp_path)).collect()}
+    assert got == {1: (2, 0, 1), 2: (0, 2, 1), 3: (0, 0, 3), 4: (0, 0, 0)}
+
+
 def test_many_matches_and_written_words(spark):
     import re
     import time
