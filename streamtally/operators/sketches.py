@@ -1,6 +1,7 @@
 """Approximate aggregates with bounded memory per group.
 
-These use mergeable sketches: Spark's HyperLogLog++ for distinct counts and
+These use mergeable sketches: HyperLogLog for distinct counts (one that grows
+with its values where groups are many, HyperLogLog++ where they are few),
 the Greenwald-Khanna summary behind ``percentile_approx`` for quantiles, both
 combined map-side as partial aggregates, and a Misra-Gries summary per task
 (at most ``1 / eps`` counters) for frequent items. No group is ever gathered
@@ -15,18 +16,19 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import hour_of, normalised_city
 from streamtally.session import materialize
 
-# Relative standard deviation of the distinct-count sketches. 0.015 keeps
-# about 6.5 KB per group (2^13 registers) with errors far inside 5%; hours are
-# few, so they get the finer 0.01 (2^14 registers).
-CITY_RSD = 0.015
+# Customers are many and most use few cities. Their sketches start as short lists
+# and grow to 2^13 registers (8 KB) at most, with a relative standard deviation
+# of 0.01, far inside 5%.
+CITY_LG_REGISTERS = 13
+# Relative standard deviation for hours, which are few (2^14 registers each).
 HOUR_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy (0.1% here).
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct_cities_per_customer(txn: DataFrame, rsd: float = CITY_RSD) -> DataFrame:
+def approx_distinct_cities_per_customer(txn: DataFrame, lg_registers: int = CITY_LG_REGISTERS) -> DataFrame:
     d = txn.select("customer_id", normalised_city("city").alias("c")).where(F.col("c") != "")
-    return d.groupBy("customer_id").agg(F.approx_count_distinct("c", rsd).cast("long").alias("est_cities"))
+    return d.groupBy("customer_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("c", lg_registers)).alias("est_cities"))
 
 
 def approx_distinct_customers_per_hour(txn: DataFrame, rsd: float = HOUR_RSD) -> DataFrame:

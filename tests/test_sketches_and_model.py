@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import hour_of, normalised_city
-from streamtally.operators import ingest
+from streamtally.operators import ingest, sketches
 from streamtally.operators import risk_model as risk_model_operator
 from streamtally.plans import card_fraud, risk_model, word_counts
 
@@ -25,6 +25,14 @@ def test_distinct_cities_per_customer(spark, tables_dir):
     assert all(abs(est[k] - v) <= 0.05 * v + 1 for k, v in exact.items())
 
 
+def test_few_cities_are_counted_exactly(spark):
+    # sketches of few values hold the values themselves, not thousands of registers for each customer
+    rows = spark.range(2000).select(F.concat(F.lit("c"), "id").alias("customer_id"), F.explode(F.sequence(F.lit(0), F.col("id") % 60)).alias("n"))
+    txn = rows.select("customer_id", F.concat_ws(" ", F.lit("City"), "customer_id", "n").alias("city"))
+    est = dict(sketches.approx_distinct_cities_per_customer(txn.union(txn)).collect())
+    assert est == {f"c{i}": i % 60 + 1 for i in range(2000)}
+
+
 def test_distinct_customers_per_hour(spark, tables_dir):
     txn = card_fraud.transactions(spark, tables_dir)
     exact = dict(txn.groupBy(hour_of("arrived_at")).agg(F.countDistinct("customer_id")).collect())
