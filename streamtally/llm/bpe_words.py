@@ -15,9 +15,11 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -39,10 +41,33 @@ def byte_signs() -> list[str]:
     return [signs[b] if b in signs else chr(next(spare)) for b in range(256)]
 
 
+class _Remembered(dict):
+    """Values by text, made when first asked for; those not asked for between two turns are forgotten."""
+
+    def __init__(self, make: Callable[[str], tuple[str, str]]):
+        super().__init__()
+        self.make, self.older = make, {}
+
+    def __missing__(self, text: str) -> tuple[str, str]:
+        found = self.older.get(text)
+        if found is None:
+            found = self.make(text)
+        self[text] = found
+        return found
+
+    def turn(self) -> None:
+        self.older = dict(self)
+        self.clear()
+
+
+def _joined(parts: list[tuple[str, str]]) -> tuple[str, str]:
+    return " ".join(filter(None, map(itemgetter(0), parts))), " ".join(filter(None, map(itemgetter(1), parts)))
+
+
 class WordEncoder:
     """Encodes and decodes texts with a vocabulary whose last token of a word carries a mark."""
 
-    def __init__(self, path: str, cached: int = 100_000):
+    def __init__(self, path: str, cached: int = 250_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, self.end = spec["model"], spec["model"]["end_of_word_suffix"]
@@ -66,9 +91,8 @@ class WordEncoder:
         self.automaton.make_automaton()
         self.signs = dict(enumerate(byte_signs()))
         self.fits: dict[int, bool] = {}  # by left << 32 | right
-        self.cache: dict[str, tuple[str, str, int]] = {}
-        self.older: dict[str, tuple[str, str, int]] = {}  # the cache before it was last full
-        self.pieces: dict[str, list[int]] = {}  # ids of words without the punctuation around them
+        self.chunks = _Remembered(self._chunk)  # ids and decoded texts of runs without white space
+        self.words = _Remembered(self._word)  # the same of words without the punctuation around them
         self.cached = cached
         self.number = {i: str(i) for i in self.text_of}
 
@@ -113,51 +137,43 @@ class WordEncoder:
             at -= sizes[at]
         return ids[::-1]
 
-    def _chunk(self, chunk: str) -> list[int]:
+    def _word(self, word: str) -> tuple[str, str]:
+        plain = word.isascii() and word.isprintable()  # such characters stand for themselves
+        ids = self.encode_word(word if plain else word.encode().decode("latin-1").translate(self.signs))
+        return " ".join(map(self.number.__getitem__, ids)), self.decode(ids)
+
+    def _chunk(self, chunk: str) -> tuple[str, str]:
         if self.special_split and "<" in chunk:
             parts = self.special_split.split(chunk)
             if len(parts) > 1:
-                return [i for p in parts if p for i in ([self.special[p]] if p in self.special else self._chunk(p))]
-        if not chunk.isascii():
+                return _joined([(self.number[self.special[p]], p) if p in self.special else self._chunk(p) for p in parts if p])
+        if chunk.isascii():
+            chunk = chunk.lower()
+            if chunk.isalpha():
+                return self.words[chunk]
+        else:
             chunk = unicodedata.normalize("NFC", chunk)
-        chunk = "".join(map(str.lower, chunk)) if "Σ" in chunk else chunk.lower()  # each letter by itself
-        ids, pieces = [], self.pieces
-        for word in _SPLIT.findall(chunk):
-            found = pieces.get(word)
-            if found is None:
-                plain = word.isascii() and word.isprintable()  # such characters stand for themselves
-                found = self.encode_word(word if plain else word.encode().decode("latin-1").translate(self.signs))
-                if len(pieces) >= self.cached:
-                    pieces.clear()
-                pieces[word] = found
-            ids += found
-        return ids
-
-    def chunks(self, text: str) -> Iterator[tuple[str, str, int]]:
-        """For each run without white space: its ids and its decoded text, joined by spaces, and the number of ids."""
-        cache, older = self.cache, self.older
-        for chunk in _CHUNK.findall(text) if _ODD_SPACE.search(text) else text.split():
-            found = cache.get(chunk)
-            if found is None:
-                found = older.get(chunk)
-                if found is None:
-                    ids = self._chunk(chunk)
-                    found = " ".join(map(self.number.__getitem__, ids)), self.decode(ids), len(ids)
-                if len(cache) >= self.cached:
-                    self.older = older = cache
-                    self.cache = cache = {}
-                    self.fits = self.fits if len(self.fits) < 300_000 else {}
-                cache[chunk] = found
-            if found[2]:
-                yield found
+            chunk = "".join(map(str.lower, chunk)) if "Σ" in chunk else chunk.lower()  # each letter by itself
+        return _joined([self.words[word] for word in _SPLIT.findall(chunk)])
+
+    def encode_and_decode(self, text: str) -> tuple[str, str]:
+        """The ids of a text and the text they decode to, each joined by spaces."""
+        chunks = _CHUNK.findall(text) if _ODD_SPACE.search(text) else text.split()
+        found = _joined(list(map(self.chunks.__getitem__, chunks)))
+        for memory in (self.chunks, self.words):
+            if len(memory) >= self.cached:
+                memory.turn()
+        if len(self.fits) >= 300_000:
+            self.fits = {}
+        return found
 
     def forget(self) -> None:
         """Drop the remembered words and pairs; a Python worker goes on to other tasks with what it holds."""
-        self.fits, self.cache, self.older, self.pieces = {}, {}, {}, {}
+        self.fits, self.chunks, self.words = {}, _Remembered(self._chunk), _Remembered(self._word)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text."""
-        return [int(i) for ids, _, _ in self.chunks(text) for i in ids.split(" ")]
+        return [int(i) for i in self.encode_and_decode(text)[0].split()]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of the ids, word marks included, joined by spaces."""
@@ -191,10 +207,10 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
         for batch in slices(batches, "text", 2 << 20):
-            found = [list(encoder.chunks(t or "")) for t in batch["text"].to_pylist()]
-            ids = [[int(i) for c in row for i in c[0].split(" ")] for row in found]
+            found = [encoder.encode_and_decode(t or "") for t in batch["text"].to_pylist()]
+            ids = [np.array(row.split(), np.int32) for row, _ in found]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array([" ".join(c[1] for c in row) for row in found])],
+                [batch["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array([decoded for _, decoded in found])],
                 ["doc_id", "ids", "decoded"])
         encoder.forget()
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
@@ -204,16 +220,16 @@ def digest_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Rows (doc_id, n_tokens, ids_sha256, decoded_sha256): digests of what encode_texts returns."""
     name = ship_vocabulary(docs.sparkSession, vocabulary)
 
-    def digest(parts: list[str]) -> str:
-        return hashlib.sha256(" ".join(parts).encode()).hexdigest()
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
         for batch in slices(batches, "text", 2 << 20):
-            found = [list(zip(*encoder.chunks(t or ""))) or [(), (), ()] for t in batch["text"].to_pylist()]
+            found = [encoder.encode_and_decode(t or "") for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([sum(n) for _, _, n in found], pa.int64()),
-                 pa.array([digest(ids) for ids, _, _ in found]), pa.array([digest(d) for _, d, _ in found])],
+                [batch["doc_id"], pa.array([ids.count(" ") + 1 if ids else 0 for ids, _ in found], pa.int64()),
+                 pa.array([digest(ids) for ids, _ in found]), pa.array([digest(decoded) for _, decoded in found])],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
         encoder.forget()
 

@@ -122,6 +122,15 @@ def test_ids_equal_the_tokenizer_library(spark):
     assert bpe_words.digest_texts(spark.createDataFrame(rows, DOCS), path).count() == len(rows)
 
 
+def test_forgotten_words_are_encoded_alike():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe_words.VOCABULARY)
+    small, large = bpe_words.WordEncoder(path, cached=3), bpe_words.WordEncoder(path)
+    for text in ["one two, three four", "Two <|endoftext|>three", "", " \n", "five one's six seven", "one two, three four"]:
+        ids, decoded = small.encode_and_decode(text)
+        assert (ids, decoded) == large.encode_and_decode(text) and len(small.chunks) < 3 + len(text.split())
+        assert small.encode(text) == [int(i) for i in ids.split()] and decoded == small.decode(small.encode(text))
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(6)
     texts = [" ".join(str(rng.randrange(10**6)) for _ in range(rng.randrange(400, 900))) for _ in range(30)] + [None, "", "é b", "é b"]
